@@ -18,8 +18,9 @@ def subtract_rows(left: DataFrame, right: DataFrame, columns: list[str] | None =
     pair-RDD ``subtract``; neither ``subtract`` nor ``exceptAll`` does this.
     """
     columns = columns or left.columns
-    r = right.select(*columns).distinct()
-    cond = [left[c].eqNullSafe(r[c]) for c in columns]
+    names = [f"_r{i}" for i in range(len(columns))]
+    r = right.select(*[F.col(c).alias(n) for c, n in zip(columns, names)]).distinct()
+    cond = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(columns, names)]
     return left.join(r, cond, "left_anti")
 
 
@@ -29,11 +30,14 @@ def multiset_difference(a: DataFrame, b: DataFrame, columns: list[str]) -> DataF
     Each side is counted per distinct row first, so the comparison moves one
     row per distinct value.  Nulls compare equal.
     """
+    names = [f"_b{i}" for i in range(len(columns))]
     ca = a.groupBy(*columns).agg(F.count(F.lit(1)).alias("_na"))
-    cb = b.groupBy(*columns).agg(F.count(F.lit(1)).alias("_nb"))
-    cond = [ca[c].eqNullSafe(cb[c]) for c in columns]
+    cb = b.groupBy(*[F.col(c).alias(n) for c, n in zip(columns, names)]).agg(
+        F.count(F.lit(1)).alias("_nb")
+    )
+    cond = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(columns, names)]
     both = ca.join(cb, cond, "full")
-    cols = [F.coalesce(ca[c], cb[c]).alias(c) for c in columns]
+    cols = [F.coalesce(F.col(c), F.col(n)).alias(c) for c, n in zip(columns, names)]
     na = F.coalesce(F.col("_na"), F.lit(0))
     nb = F.coalesce(F.col("_nb"), F.lit(0))
     diff = both.select(*cols, (na - nb).alias("_d"))
