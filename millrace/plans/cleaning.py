@@ -122,3 +122,80 @@ SELECT c.customer_id, trim(customer_fname, ' \t\r\n') || ' ' || trim(customer_ln
        c.birth AS birth_date, CAST(COALESCE(s.n, 0) AS BIGINT) AS n_orders, s.last_order_date
 FROM c LEFT JOIN s ON c.customer_id = s.customer_id WHERE month(c.birth) = 6
 """
+
+
+# ---------------------------------------------------------------- epoch times
+
+def epoch_month(orders_with_ms: DataFrame, ms_column: str = "order_ms") -> DataFrame:
+    """Order times held as epoch milliseconds labelled with their UTC 'yyyy-MM'.
+
+    The whole millisecond value is used (not a ten-digit prefix read as
+    seconds), so times before September 2001 come out right.
+    """
+    from ..functions.dates import epoch_millis_month
+
+    return orders_with_ms.select("order_id", ms_column, epoch_millis_month(ms_column).alias("order_month"))
+
+
+# ---------------------------------------------------------------- malformed lines
+
+PRODUCT_LINE_FIELDS = 4
+_INTEGER = r"^-?[0-9]+$"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+
+
+def classify_product_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Naive comma-split product lines with a good flag and typed fields.
+
+    A line is good when it has exactly four fields, an integer id, an empty
+    or integer category and an empty or decimal price.  Typed fields are null
+    on quarantined lines.
+    """
+    f = F.split(F.col(column), ",", -1)
+    n = F.size(f)
+    id_txt, cat_txt, name_txt, price_txt = (F.get(f, i) for i in range(4))
+    good = (
+        (n == PRODUCT_LINE_FIELDS)
+        & id_txt.rlike(_INTEGER)
+        & ((cat_txt == "") | cat_txt.rlike(_INTEGER))
+        & ((price_txt == "") | price_txt.rlike(_DECIMAL))
+    )
+    good = F.coalesce(good, F.lit(False))
+
+    def typed(c):
+        return F.when(good, c)
+
+    return lines.select(
+        F.get(f, 0).alias("raw_id"),
+        good.alias("good"),
+        typed(id_txt.try_cast("bigint")).alias("product_id"),
+        typed(F.when(cat_txt != "", cat_txt.try_cast("int"))).alias("category_id"),
+        typed(name_txt).alias("product_name"),
+        typed(F.when(price_txt != "", price_txt.try_cast("double"))).alias("product_price"),
+        F.col(column).alias("line"),
+    )
+
+
+def quarantine_malformed(
+    spark: SparkSession, lines: DataFrame, good_folder: str, bad_folder: str, column: str = "value"
+) -> DataFrame:
+    """Write good product lines as a table and broken lines, unchanged, to a quarantine folder.
+
+    The lines are classified once and persisted, because both outputs come
+    from the same parse; the result is both outputs read back.
+    """
+    classified = classify_product_lines(lines, column).persist()
+    try:
+        good = classified.where("good").drop("line")
+        good.write.mode("overwrite").parquet(good_folder)
+        classified.where(~F.col("good")).select("line").write.mode("overwrite").text(bad_folder)
+    finally:
+        classified.unpersist()
+    good_back = spark.read.schema(good.schema).parquet(good_folder)
+    bad_back = spark.read.text(bad_folder)
+    bad_rows = bad_back.select(
+        F.get(F.split("value", ",", -1), 0).alias("raw_id"), F.lit(False).alias("good"),
+        F.lit(None).cast("bigint").alias("product_id"), F.lit(None).cast("int").alias("category_id"),
+        F.lit(None).cast("string").alias("product_name"), F.lit(None).cast("double").alias("product_price"),
+    )
+    return good_back.unionByName(bad_rows)

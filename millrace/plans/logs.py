@@ -208,3 +208,93 @@ def threshold_extract(
     return hour.join(F.broadcast(peak), F.col("mag") >= F.col("_m")).select(
         "quake_id", "quake_time", "mag", "place"
     )
+
+
+# ---------------------------------------------------------------- log exports
+
+SYSLOG_EVENT_COLUMNS = ["file_name", "line_no", "log_ts", "node", "process", "message"]
+
+
+def gated_log_etl(
+    spark: SparkSession, base_dir: str, minimum: int = 1, year: int = 2024,
+    url: str | None = None, database: str = "logs", table: str = "syslog_events",
+) -> DataFrame:
+    """If the system log holds at least ``minimum`` records: parse it, pass it
+    through a database table into a warehouse table, and split it by node.
+
+    The gate counts at most ``minimum`` rows (a limit, not a full count).
+    Returns the warehouse table, or no rows when the gate is closed.
+    """
+    from ..sources import jdbc
+    from .storage import land_in_catalog
+
+    sys_log = read_table(spark, base_dir, "sys_log")
+    parsed = parse_syslog(sys_log, year).select(*SYSLOG_EVENT_COLUMNS)
+    if sys_log.limit(minimum).count() < minimum:
+        return spark.createDataFrame([], parsed.schema)
+    url = url or jdbc.fresh_database_url(spark, "logs")
+    jdbc.insert(parsed, url, "SYSLOG_EVENTS", partitions=8)
+    imported = jdbc.read(spark, url, "SYSLOG_EVENTS", "line_no", 4).select(*SYSLOG_EVENT_COLUMNS)
+    warehouse = land_in_catalog(spark, imported, database, table, "overwrite")
+    land(warehouse.repartition("node"), new_folder(spark, "syslog_by_node"), partition_by=["node"])
+    return warehouse
+
+
+GATED_LOG_ETL_SQL = f"""
+WITH p AS ({SYSLOG_TABLE_SQL})
+SELECT file_name, line_no,
+  make_timestamp(2024, month, day, CAST(substr(log_time, 1, 2) AS BIGINT), CAST(substr(log_time, 4, 2) AS BIGINT),
+                 CAST(substr(log_time, 7, 2) AS DOUBLE)) AS log_ts,
+  node, process, message
+FROM p
+"""
+
+# Routes of the web-log fan-out and the SQL LIKE pattern (case-sensitive) each host must match.
+WEB_ROUTES = {"crawler": "%spider%", "private": "10.%", "isp": "%.example.net"}
+
+
+def fanout_export(
+    spark: SparkSession, base_dir: str, routes: dict | None = None, url: str | None = None,
+    parallel: int = 3,
+) -> DataFrame:
+    """Parsed web requests split by host pattern, each route exported to its own table.
+
+    The parsed rows are cached once and the route exports run as concurrent
+    Spark jobs.  A request matching several patterns goes to each of them.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from ..sources import jdbc
+
+    routes = routes or WEB_ROUTES
+    url = url or jdbc.fresh_database_url(spark, "routes")
+    requests = parsed_requests(spark, base_dir).select("file_name", "line_no", "host", "ts", "status")
+    requests = requests.persist()
+    try:
+        def export(item):
+            name, pattern = item
+            jdbc.insert(requests.where(F.col("host").like(pattern)), url, f"ROUTE_{name.upper()}", partitions=4)
+            return name
+
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            names = list(pool.map(export, sorted(routes.items())))
+    finally:
+        requests.unpersist()
+    parts = [
+        jdbc.read_table(spark, url, f"ROUTE_{n.upper()}").select(
+            F.lit(n).alias("route"), "file_name", "line_no", "host", "ts", "status"
+        )
+        for n in names
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+FANOUT_EXPORT_SQL = f"""
+WITH a AS ({ACCESS_LOG_TABLE_SQL})
+SELECT 'crawler' AS route, file_name, line_no, host, ts, status FROM a WHERE parsed AND host LIKE '%spider%'
+UNION ALL SELECT 'private', file_name, line_no, host, ts, status FROM a WHERE parsed AND host LIKE '10.%'
+UNION ALL SELECT 'isp', file_name, line_no, host, ts, status FROM a WHERE parsed AND host LIKE '%.example.net'
+"""

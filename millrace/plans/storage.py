@@ -412,3 +412,48 @@ def land_in_catalog(spark: SparkSession, df: DataFrame, database: str, table: st
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     df.write.mode(mode).format("parquet").saveAsTable(f"{database}.{table}")
     return spark.table(f"{database}.{table}")
+
+
+# ---------------------------------------------------------------- JSON documents
+
+def convert_json_to_parquet(
+    spark: SparkSession, source: str, target: str, schema, timestamp_format: str | None = None
+) -> DataFrame:
+    """A JSON-lines dataset read with a declared schema and rewritten as Parquet."""
+    reader = spark.read.schema(schema)
+    if timestamp_format:
+        reader = reader.option("timestampNTZFormat", timestamp_format)
+    land(reader.json(source), target)
+    return read_back(spark, target, schema)
+
+
+PERSON_SCHEMA = (
+    "first_name string, middle_name string, last_name string, "
+    "education array<struct<institute: string, course: string, "
+    "subject: array<struct<id: bigint, name: string>>>>, skills array<string>"
+)
+
+
+def flatten_person_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Multi-line person documents flattened to one row per person, course and subject.
+
+    Each file holds one JSON value (a document or an array of them); keys may
+    be unquoted.  People without education or subjects keep one row with nulls.
+    """
+    docs = (
+        spark.read.schema(PERSON_SCHEMA).option("multiLine", True)
+        .option("allowUnquotedFieldNames", True).option("recursiveFileLookup", True).json(folder)
+    )
+    courses = docs.select(
+        "first_name", "middle_name", "last_name", F.explode_outer("education").alias("e"),
+        F.array_join(F.coalesce(F.col("skills"), F.array()), ",").alias("skills"),
+    )
+    subjects = courses.select(
+        "first_name", "middle_name", "last_name", "skills",
+        F.col("e.institute").alias("institute"), F.col("e.course").alias("course"),
+        F.explode_outer("e.subject").alias("s"),
+    )
+    return subjects.select(
+        "first_name", "middle_name", "last_name", "institute", "course",
+        F.col("s.id").alias("subject_id"), F.col("s.name").alias("subject_name"), "skills",
+    )

@@ -52,3 +52,14 @@ def _expected_quakes(base_dir, as_of, threshold):
 def test_threshold_extract_brute_force(spark, small_dir, as_of, threshold):
     got = sorted(tuple(r) for r in logs.threshold_extract(spark, small_dir, as_of, threshold).collect())
     assert got == _expected_quakes(small_dir, as_of, threshold)
+
+
+@pytest.mark.parametrize("job,sql", [(logs.gated_log_etl, logs.GATED_LOG_ETL_SQL),
+                                     (logs.fanout_export, logs.FANOUT_EXPORT_SQL)],
+                         ids=["gated_log_etl", "fanout_export"])
+def test_database_jobs(spark, odd_dir, job, sql):
+    assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_gate_closed_gives_nothing(spark, small_dir):
+    assert logs.gated_log_etl(spark, small_dir, minimum=10**9).count() == 0
