@@ -298,3 +298,27 @@ SELECT 'crawler' AS route, file_name, line_no, host, ts, status FROM a WHERE par
 UNION ALL SELECT 'private', file_name, line_no, host, ts, status FROM a WHERE parsed AND host LIKE '10.%'
 UNION ALL SELECT 'isp', file_name, line_no, host, ts, status FROM a WHERE parsed AND host LIKE '%.example.net'
 """
+
+
+def route_by_pattern(spark: SparkSession, base_dir: str, routes: dict | None = None) -> DataFrame:
+    """Parsed web requests written to one output per route whose host pattern matches.
+
+    A row may match several routes or none; the matching route names are
+    exploded and the result is written once, partitioned by route.
+    """
+    routes = routes or WEB_ROUTES
+    req = parsed_requests(spark, base_dir).select("file_name", "line_no", "host", "status")
+    matched = F.filter(
+        F.array(*[F.when(F.col("host").like(p), F.lit(n)) for n, p in sorted(routes.items())]),
+        lambda x: x.isNotNull(),
+    )
+    routed = req.select(F.explode(matched).alias("route"), "file_name", "line_no", "host", "status")
+    return round_trip(spark, routed, "routed_requests", partition_by=["route"])
+
+
+ROUTE_BY_PATTERN_SQL = f"""
+WITH a AS ({ACCESS_LOG_TABLE_SQL})
+SELECT 'crawler' AS route, file_name, line_no, host, status FROM a WHERE parsed AND host LIKE '%spider%'
+UNION ALL SELECT 'private', file_name, line_no, host, status FROM a WHERE parsed AND host LIKE '10.%'
+UNION ALL SELECT 'isp', file_name, line_no, host, status FROM a WHERE parsed AND host LIKE '%.example.net'
+"""

@@ -21,6 +21,7 @@ from ..functions.dates import order_month
 from ..operators.ranking import attach_positions
 from ..sources.files import (
     AVRO_FORMAT,
+    TEXT_TIME_OPTIONS,
     FORMAT_CODECS,
     land,
     read_back,
@@ -52,7 +53,7 @@ def write_delimited(
         .option("escape", escape).option("quoteAll", True).option("header", header)
         .option("nullValue", NULL_TOKEN).option("emptyValue", quote + quote)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(folder)
+        .options(**TEXT_TIME_OPTIONS).csv(folder)
     )
     return folder
 
@@ -72,7 +73,7 @@ def read_delimited(
         .option("escape", escape).option("header", header).option("multiLine", True)
         .option("nullValue", NULL_TOKEN).option("emptyValue", "").option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(folder)
+        .options(**TEXT_TIME_OPTIONS).csv(folder)
     )
 
 

@@ -330,3 +330,14 @@ def daily_revenue_round_trip(
 STORE_TABLE_NAMES = STORE_TABLES
 
 EXPORT_INSERT_SQL = "SELECT * FROM store_orders"
+
+
+def import_as(
+    spark: SparkSession, url: str, table: str, target: str, fmt: str = "parquet",
+    split_column: str | None = None, mode: str = "overwrite", partitions: int = 4,
+) -> str:
+    """Copy one database table into a dataset folder in a format, appending or replacing."""
+    df = jdbc.read(spark, url, table, split_column, partitions if split_column else 1)
+    df = df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
+    land(df, target, fmt, mode=mode)
+    return target

@@ -24,6 +24,10 @@ FORMAT_CODECS = {
     "avro": ("deflate", "snappy", "bzip2", "xz", "zstandard", "uncompressed"),
 }
 
+# Text form of timestamps in delimited and JSON files: microseconds kept.
+TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+TEXT_TIME_OPTIONS = {"timestampNTZFormat": TIMESTAMP_TEXT, "timestampFormat": TIMESTAMP_TEXT}
+
 # Hadoop codecs for text output, by short name.
 TEXT_CODECS = ("gzip", "bzip2", "snappy", "deflate", "lz4", "zstd", "none")
 
