@@ -23,17 +23,36 @@ ACCESS_LOG_PATTERN = (
 SYSLOG_PATTERN = r"^([A-Za-z]{3}) {1,2}([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (\S+) ([^: ]+): (.*)$"
 
 
+_GROUP_SEP = "\u0001"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def regex_groups(text: Column, pattern: str, n: int):
+    """A getter for the n capture groups of a full-match pattern, matched once per row.
+
+    One ``regexp_replace`` rewrites a matching line into its groups joined by
+    a separator, which is then split; calling ``regexp_extract`` once per group
+    would run the regular expression n times.  If a group itself holds the
+    separator, that row falls back to per-group extraction.
+    """
+    template = _GROUP_SEP.join(f"${i}" for i in range(1, n + 1))
+    parts = F.split(F.regexp_replace(text, pattern, template), _GROUP_SEP, -1)
+    clean = F.size(parts) == n
+
+    def group(i: int) -> Column:
+        return F.when(clean, F.get(parts, i - 1)).otherwise(F.regexp_extract(text, pattern, i))
+
+    return group
+
+
 def access_log_columns(line) -> list[Column]:
     """parsed, host, ts (UTC), method, path, protocol, status, size, referer, agent."""
     text = _col(line)
     ok = F.coalesce(text.rlike(ACCESS_LOG_PATTERN), F.lit(False))
-
-    def g(i):
-        return F.regexp_extract(text, ACCESS_LOG_PATTERN, i)
+    g = regex_groups(text, ACCESS_LOG_PATTERN, 18)
 
     local = ntz_from_parts(
         g(6).cast("int"), month_number(g(5)), g(4).cast("int"),
@@ -62,9 +81,7 @@ def syslog_columns(line, year: int) -> list[Column]:
     """parsed, year, month, day, log_time, node, process, message, log_ts."""
     text = _col(line)
 
-    def g(i):
-        return F.regexp_extract(text, SYSLOG_PATTERN, i)
-
+    g = regex_groups(text, SYSLOG_PATTERN, 8)
     month = month_number(g(1))
     ok = F.coalesce(text.rlike(SYSLOG_PATTERN) & month.isNotNull(), F.lit(False))
 

@@ -13,6 +13,7 @@ AD_COLUMNS = ["ad_id", "log_date", "pubid", "advertiserid", "keyword", "host", "
 
 
 def with_url_parts(ads: DataFrame, keyword: str = "keyword", country: str = "country") -> DataFrame:
+    """Ad rows with keyword, host and country taken from the URL as written."""
     return ads.select(
         "ad_id", "log_date", "pubid", "advertiserid",
         query_param("url", keyword).alias("keyword"),

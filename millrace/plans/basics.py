@@ -209,6 +209,7 @@ FROM products
 
 
 def string_case(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer last names upper-cased and emails lower-cased."""
     c = _customers(spark, base_dir)
     return c.select("customer_id", F.upper("customer_lname").alias("last_upper"),
                     F.lower("customer_email").alias("email_lower"))
@@ -232,6 +233,7 @@ SELECT customer_id, trim(customer_fname) AS first_name, translate(customer_phone
 
 
 def string_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zip prefix, initial and street length of each customer."""
     c = _customers(spark, base_dir)
     return c.select("customer_id", F.substring("customer_zipcode", 1, 3).alias("zip3"),
                     F.substring("customer_lname", 1, 1).alias("initial"),
@@ -284,7 +286,7 @@ def cast_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def arithmetic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per line: list value, discount, share of the order, parity and the larger of two values."""
+    """Per line: list value, discount, price paid per unit, parity, negation and the larger of two values."""
     lines = _lines(spark, base_dir)
     price = F.col("order_item_product_price").cast("double")
     qty = F.col("order_item_quantity")
@@ -311,6 +313,7 @@ FROM order_lines
 
 
 def round_decimal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line subtotals rounded to one decimal and fixed at two as decimal(7,2)."""
     lines = _lines(spark, base_dir)
     return lines.select("order_item_id", F.round(F.col("order_item_subtotal").cast("double"), 1).alias("rounded_1"),
                         F.col("order_item_subtotal").cast("decimal(7,2)").alias("fixed_2"))
@@ -375,6 +378,7 @@ SELECT * FROM store_orders WHERE last_modified BETWEEN TIMESTAMP '2024-12-31 00:
 
 
 def build_struct(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with their name and place regrouped into nested records."""
     c = _customers(spark, base_dir)
     return c.select("customer_id",
                     F.struct(F.col("customer_fname").alias("first"), F.col("customer_lname").alias("last")).alias("name"),
@@ -388,6 +392,7 @@ SELECT customer_id, {'first': customer_fname, 'last': customer_lname} AS name,
 
 
 def build_array_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product with an array of its texts and a map of its attributes."""
     p = _products(spark, base_dir)
     return p.select("product_id",
                     F.array(F.col("product_name"), F.col("product_image")).alias("texts"),
@@ -419,6 +424,7 @@ FLATTEN_NESTED_SQL = "SELECT DISTINCT order_item_order_id AS order_id, order_ite
 # ---------------------------------------------------------------- joins
 
 def join_inner(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders joined to their lines; an order with several lines repeats."""
     o = _orders(spark, base_dir).select("order_id", "order_status")
     line = _lines(spark, base_dir).select(F.col("order_item_order_id").alias("order_id"), "order_item_id")
     return o.join(line, "order_id")
@@ -610,6 +616,7 @@ def cogroup(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- aggregates
 
 def count_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The number of order lines."""
     return _lines(spark, base_dir).agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -15,6 +15,7 @@ STRIPPED_COLUMNS = ("customer_fname", "customer_lname", "customer_state", "custo
 
 
 def strip_customer_columns(customers: DataFrame, columns=STRIPPED_COLUMNS) -> DataFrame:
+    """Customer id and the chosen text columns stripped at both ends."""
     return customers.select("customer_id", *[strip(c).alias(c) for c in columns])
 
 

@@ -29,6 +29,7 @@ def parse_access_log(web_log: DataFrame) -> DataFrame:
 
 
 def parsed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The access-log lines that parse, as typed requests."""
     parsed = parse_access_log(read_table(spark, base_dir, "web_log"))
     return parsed.where("parsed")
 

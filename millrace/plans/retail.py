@@ -37,6 +37,7 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 
 def orders_by_day(orders: DataFrame) -> DataFrame:
+    """(order_id, order_date as a date) of every order."""
     return orders.select("order_id", order_day("order_date").alias("order_date"))
 
 
@@ -57,6 +58,7 @@ def daily_revenue_from(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue and number of orders per order day, from the store tables."""
     return daily_revenue_from(
         read_table(spark, base_dir, "store_orders"), read_table(spark, base_dir, "order_lines")
     )
@@ -583,6 +585,7 @@ WHERE CAST(substr(order_date, 1, 10) AS DATE) BETWEEN DATE '2024-12-31' - 30 AND
 
 
 def repeat_customers(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """Customers with at least n orders."""
     orders = read_table(spark, base_dir, "store_orders").where(F.col("order_customer_id").isNotNull())
     counted = orders.groupBy(F.col("order_customer_id").alias("customer_id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_orders")
@@ -613,6 +616,7 @@ FROM store_orders GROUP BY 1
 
 
 def orders_without_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders that have no order lines (an anti join on the order id)."""
     orders = read_table(spark, base_dir, "store_orders")
     ids = read_table(spark, base_dir, "order_lines").select(F.col("order_item_order_id").alias("order_id"))
     return orders.join(ids, "order_id", "left_anti").select(*ORDER_COLUMNS)
@@ -740,6 +744,7 @@ FROM products WHERE product_category_id IS NOT NULL AND product_price IS NOT NUL
 
 
 def top_n_per_group(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """The n most expensive products of each category (ties by smaller id)."""
     products = read_table(spark, base_dir, "products").where(
         F.col("product_category_id").isNotNull() & F.col("product_price").isNotNull()
     )
@@ -758,6 +763,7 @@ SELECT product_category_id, position, product_id, product_price FROM (
 
 
 def top_dense_n_per_group(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """All products at the n highest distinct prices of each category."""
     products = read_table(spark, base_dir, "products").where(
         F.col("product_category_id").isNotNull() & F.col("product_price").isNotNull()
     )

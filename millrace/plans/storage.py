@@ -105,6 +105,7 @@ CONTACT_SCHEMA = StructType([
 
 
 def customer_contacts(customers: DataFrame) -> DataFrame:
+    """Customers as nested contact records: name, address and phone structs."""
     return customers.select(
         "customer_id",
         F.struct(F.col("customer_fname").alias("first"), F.col("customer_lname").alias("last")).alias("name"),
@@ -183,6 +184,7 @@ SEQUENCEFILE_IO_SQL = "SELECT order_id, order_status FROM store_orders"
 
 
 def avro_schema_for(fields: list[tuple[str, object]], name: str = "orders") -> str:
+    """An Avro record schema (JSON text) from (name, type) pairs; dict types may carry a default."""
     return json.dumps({"type": "record", "name": name, "fields": [
         {"name": n, "type": t} if not isinstance(t, dict) or "default" not in t
         else {"name": n, "type": t["type"], "default": t["default"]}
@@ -328,6 +330,7 @@ FROM products
 # ---------------------------------------------------------------- partitioned tables
 
 def with_order_month(orders: DataFrame) -> DataFrame:
+    """Orders with their order month label."""
     return orders.select(*ORDER_COLUMNS, order_month("order_date").alias("order_month"))
 
 
@@ -345,6 +348,7 @@ def dynamic_partition_insert(spark: SparkSession, base_dir: str, folder: str | N
 
 
 def write_months(orders_with_month: DataFrame, folder: str) -> str:
+    """Write orders partitioned by month, replacing only the months present."""
     clustered = orders_with_month.repartition("order_month")
     return land(
         clustered, folder, partition_by=["order_month"], options={"partitionOverwriteMode": "dynamic"}
@@ -409,6 +413,7 @@ def import_to_catalog(
 
 
 def land_in_catalog(spark: SparkSession, df: DataFrame, database: str, table: str, mode: str) -> DataFrame:
+    """Save a DataFrame as a catalog table in a database located under the shared root."""
     location = f"{shared_root(spark)}/warehouse/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     df.write.mode(mode).format("parquet").saveAsTable(f"{database}.{table}")

@@ -280,6 +280,7 @@ def import_null_encoded(
 
 
 def read_delimited_strings(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """Comma-delimited text read back with every column as a string."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (
         spark.read.schema(schema).option("sep", ",").option("quote", '"').option("escape", '"')
@@ -302,6 +303,7 @@ def decode_null_tokens(df: DataFrame, schema, null_string: str = "", null_non_st
 # ---------------------------------------------------------------- round trip
 
 def land_in_warehouse(df: DataFrame, folder: str) -> DataFrame:
+    """Land a DataFrame in a warehouse folder and return the landed data."""
     land(df, folder)
     return read_back(df.sparkSession, folder, df.schema)
 

@@ -17,6 +17,7 @@ from .retail import ORDER_COLUMNS
 
 
 def create_database(spark: SparkSession, name: str, properties: dict | None = None) -> None:
+    """Create a database under the shared root, with optional properties."""
     props = ""
     if properties:
         props = " WITH DBPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
