@@ -15,9 +15,9 @@ from ..functions.dates import order_day
 from ..functions.numbers import cents, cents_or_zero, money_double
 from ..functions.text import split_keep_empty
 from ..operators.ranking import attach_positions, rank_by_value
-from ..operators.relational import distinct_rows, subtract_rows
+from ..operators.relational import subtract_rows
 from ..sources.tables import read_table
-from .retail import ORDER_COLUMNS, order_totals
+from .retail import ORDER_COLUMNS, order_totals, unique_lines
 
 
 def _orders(spark, base_dir):
@@ -412,7 +412,7 @@ def row_to_map(spark: SparkSession, base_dir: str, state: str = "CA") -> DataFra
 
 def flatten_nested(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines grouped into one row per order, then flattened back with the key repeated."""
-    lines = distinct_rows(_lines(spark, base_dir))
+    lines = unique_lines(_lines(spark, base_dir))
     grouped = lines.groupBy(F.col("order_item_order_id").alias("order_id")).agg(
         F.collect_list(F.struct("order_item_id", "order_item_product_id")).alias("items"))
     return grouped.select("order_id", F.inline("items"))
@@ -453,7 +453,7 @@ JOIN categories c ON p.product_category_id = c.category_id JOIN departments d ON
 
 def join_composite_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quantity and amount per (order, product), computed separately and joined on both keys."""
-    lines = distinct_rows(_lines(spark, base_dir))
+    lines = unique_lines(_lines(spark, base_dir))
     keys = [F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id")]
     qty = lines.groupBy(*keys).agg(F.sum("order_item_quantity").cast("bigint").alias("quantity"))
     amt = lines.groupBy(*keys).agg(money_double(F.sum(cents_or_zero("order_item_subtotal"))).alias("amount"))
@@ -575,7 +575,7 @@ SELECT l.order_item_id, p.product_id, l.order_item_subtotal, p.product_price FRO
 
 def join_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products joined to their line totals, aggregated before the join."""
-    per = distinct_rows(_lines(spark, base_dir)).groupBy(F.col("order_item_product_id").alias("product_id")).agg(
+    per = unique_lines(_lines(spark, base_dir)).groupBy(F.col("order_item_product_id").alias("product_id")).agg(
         F.sum("order_item_quantity").cast("bigint").alias("units"))
     return _products(spark, base_dir).select("product_id", "product_name").join(per, "product_id")
 
@@ -675,7 +675,7 @@ COUNT_BY_VALUE_SQL = "SELECT order_item_quantity AS quantity, COUNT(*) AS count
 
 def sum_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units sold per (product, quantity bucket)."""
-    return distinct_rows(_lines(spark, base_dir)).groupBy(
+    return unique_lines(_lines(spark, base_dir)).groupBy(
         F.col("order_item_product_id").alias("product_id")).agg(
         F.sum("order_item_quantity").cast("bigint").alias("units"))
 
@@ -688,7 +688,7 @@ FROM (SELECT DISTINCT * FROM order_lines) GROUP BY 1
 
 def count_sum_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of lines and their total per order status, in one pass."""
-    lines = distinct_rows(_lines(spark, base_dir))
+    lines = unique_lines(_lines(spark, base_dir))
     o = _orders(spark, base_dir).select(F.col("order_id").alias("order_item_order_id"), "order_status")
     return lines.join(o, "order_item_order_id").groupBy("order_status").agg(
         F.count(F.lit(1)).alias("n_lines"), money_double(F.sum(cents_or_zero("order_item_subtotal"))).alias("total"))
@@ -703,7 +703,7 @@ FROM (SELECT DISTINCT * FROM order_lines) l JOIN store_orders o ON l.order_item_
 
 def avg_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """True mean line subtotal per product."""
-    return distinct_rows(_lines(spark, base_dir)).groupBy(
+    return unique_lines(_lines(spark, base_dir)).groupBy(
         F.col("order_item_product_id").alias("product_id")).agg(
         (F.sum(cents("order_item_subtotal")).cast("double") / F.count("order_item_subtotal")).alias("avg_subtotal"))
 
@@ -833,7 +833,7 @@ SELECT customer_id, volume, CAST(RANK() OVER (ORDER BY volume DESC) AS INTEGER)
 
 def rank_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rank of each product by revenue within its category, highest first."""
-    per = distinct_rows(_lines(spark, base_dir)).groupBy(F.col("order_item_product_id").alias("product_id")).agg(
+    per = unique_lines(_lines(spark, base_dir)).groupBy(F.col("order_item_product_id").alias("product_id")).agg(
         money_double(F.sum(cents_or_zero("order_item_subtotal"))).alias("revenue"))
     p = _products(spark, base_dir).where(F.col("product_category_id").isNotNull()).select(
         "product_id", "product_category_id")
@@ -887,7 +887,7 @@ WHERE product_price = category_max
 
 def dedupe_by_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """The highest-subtotal line or lines of each order (rank 1 keeps ties)."""
-    lines = distinct_rows(_lines(spark, base_dir)).where(F.col("order_item_subtotal").isNotNull())
+    lines = unique_lines(_lines(spark, base_dir)).where(F.col("order_item_subtotal").isNotNull())
     w = Window.partitionBy("order_item_order_id").orderBy(F.col("order_item_subtotal").desc())
     return lines.withColumn("_r", F.rank().over(w)).where("_r = 1").select(
         "order_item_order_id", "order_item_id", "order_item_subtotal")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..functions.logs import access_log_columns, process_name, syslog_columns
+from ..functions.logs import access_log_fields, process_name, syslog_fields
 from ..functions.records import iso_utc_time, quake_struct
 from ..sources.files import land, read_back, round_trip
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 from ..workspace import hadoop_fs, new_folder, write_marker
 
 ACCESS_COLUMNS = [
@@ -25,7 +25,7 @@ SYSLOG_COLUMNS = [
 
 def parse_access_log(web_log: DataFrame) -> DataFrame:
     """One typed row per access-log line; ``parsed`` tells whether it matched."""
-    return web_log.select("file_name", "line_no", *access_log_columns("line"))
+    return access_log_fields(spread(web_log), "line", keep=["file_name", "line_no"])
 
 
 def parsed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ FROM m
 
 def parse_syslog(sys_log: DataFrame, year: int = 2024) -> DataFrame:
     """System log lines that match the layout, with typed parts."""
-    parsed = sys_log.select("file_name", "line_no", *syslog_columns("line", year))
+    parsed = syslog_fields(spread(sys_log), year, "line", keep=["file_name", "line_no"])
     return parsed.where("parsed").drop("parsed")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import order_day, order_month
 from ..functions.numbers import cents, cents_or_zero, money_double
 from ..operators.ranking import attach_positions, rank_by_value, top_per_group
-from ..operators.relational import cogroup_lists, distinct_rows, subtract_rows
+from ..operators.relational import cogroup_lists, subtract_rows
 from ..sources.tables import read_table
 
 ORDER_COLUMNS = ["order_id", "order_date", "order_customer_id", "order_status", "last_modified"]
@@ -27,10 +27,21 @@ def line_amount() -> "F.Column":
     return cents_or_zero("order_item_subtotal")
 
 
+def unique_lines(lines: DataFrame) -> DataFrame:
+    """Order lines with exact repeated rows removed.
+
+    Rows sharing an order_item_id are copies of one line, so keeping one row
+    per line id removes exactly the repeats.  Keying on the id alone lets
+    Catalyst prune the columns a job does not use, and the partial aggregate
+    collapses copies inside each map task before the shuffle.
+    """
+    return lines.dropDuplicates(["order_item_id"])
+
+
 def order_totals(lines: DataFrame) -> DataFrame:
     """(order_id, total) over exact-distinct lines, totals as exact decimals."""
     return (
-        distinct_rows(lines)
+        unique_lines(lines)
         .groupBy(F.col("order_item_order_id").alias("order_id"))
         .agg(F.sum(line_amount()).alias("total"))
     )
@@ -207,7 +218,7 @@ ORDER BY total DESC, order_id ASC LIMIT 1 OFFSET 1
 def product_line_stats(lines: DataFrame) -> DataFrame:
     """(product_id, revenue, n_lines) over exact-distinct lines."""
     return (
-        distinct_rows(lines)
+        unique_lines(lines)
         .groupBy(F.col("order_item_product_id").alias("product_id"))
         .agg(F.sum(line_amount()).alias("revenue"), F.count(F.lit(1)).alias("n_lines"))
     )
@@ -251,7 +262,7 @@ def top_revenue_products(
     kept = read_table(spark, base_dir, "store_orders").where(
         ~F.col("order_status").isin(list(excluded))
     ).select(F.col("order_id").alias("order_item_order_id"))
-    lines = distinct_rows(read_table(spark, base_dir, "order_lines")).join(
+    lines = unique_lines(read_table(spark, base_dir, "order_lines")).join(
         kept, "order_item_order_id", "left_semi"
     )
     per_product = lines.groupBy(F.col("order_item_product_id").alias("product_id")).agg(
@@ -328,7 +339,7 @@ def half_up_2(x) -> "F.Column":
 
 def group_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per product: line count, total quantity and subtotal statistics to cents."""
-    lines = distinct_rows(read_table(spark, base_dir, "order_lines"))
+    lines = unique_lines(read_table(spark, base_dir, "order_lines"))
     sub = cents("order_item_subtotal")
     stats = lines.groupBy(F.col("order_item_product_id").alias("product_id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
@@ -427,7 +438,7 @@ FROM r WHERE rn = 1
 
 def concat_by_key(spark: SparkSession, base_dir: str, separator: str = "") -> DataFrame:
     """Product ids of each order's lines, in line-id order, joined into one string."""
-    lines = distinct_rows(read_table(spark, base_dir, "order_lines"))
+    lines = unique_lines(read_table(spark, base_dir, "order_lines"))
     grouped = lines.groupBy(F.col("order_item_order_id").alias("order_id")).agg(
         F.array_sort(F.collect_list(F.struct("order_item_id", "order_item_product_id"))).alias("_l"),
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
@@ -452,7 +463,7 @@ FROM lines GROUP BY 1
 
 def sort_within_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order's lines as a list sorted by price, then line id."""
-    lines = distinct_rows(read_table(spark, base_dir, "order_lines"))
+    lines = unique_lines(read_table(spark, base_dir, "order_lines"))
     item = F.struct(
         F.col("order_item_product_price").alias("price"),
         F.col("order_item_id").alias("item_id"),
