@@ -25,8 +25,8 @@ def with_url_parts(ads: DataFrame, keyword: str = "keyword", country: str = "cou
 def ad_log_partition(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ad log with keyword, host and country, stored partitioned by host and country.
 
-    Rows are clustered by the partition columns before the write so each task
-    writes few partition folders, even when one ad dominates the log.
+    Rows are rebalanced by the partition columns before the write, so each
+    task writes few partition folders and a dominant host is split over tasks.
     """
     parts = with_url_parts(read_table(spark, base_dir, "ad_log"))
     return round_trip(spark, parts, "ad_log_by_host", partition_by=["host", "country"])

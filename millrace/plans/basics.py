@@ -870,11 +870,16 @@ FROM v JOIN customers c ON v.customer_id = c.customer_id
 
 
 def window_max(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each priced product with its category's top price, keeping those at the top."""
+    """Each priced product with its category's top price, keeping those at the top.
+
+    The category maximum is a partial aggregate joined back on the category,
+    rather than a window, so a category holding most products is not sorted
+    in one task.
+    """
     p = _products(spark, base_dir).where(F.col("product_price").isNotNull())
-    w = Window.partitionBy("product_category_id")
-    return p.withColumn("category_max", F.max("product_price").over(w)).where(
-        F.col("product_price") == F.col("category_max")).select(
+    top = p.groupBy(F.col("product_category_id").alias("_c")).agg(F.max("product_price").alias("category_max"))
+    joined = p.join(top, p.product_category_id.eqNullSafe(top._c))
+    return joined.where(F.col("product_price") == F.col("category_max")).select(
         "product_category_id", "product_id", "product_price", "category_max")
 
 

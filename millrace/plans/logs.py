@@ -237,7 +237,7 @@ def gated_log_etl(
     jdbc.insert(parsed, url, "SYSLOG_EVENTS", partitions=8)
     imported = jdbc.read(spark, url, "SYSLOG_EVENTS", "line_no", 4).select(*SYSLOG_EVENT_COLUMNS)
     warehouse = land_in_catalog(spark, imported, database, table, "overwrite")
-    land(warehouse.repartition("node"), new_folder(spark, "syslog_by_node"), partition_by=["node"])
+    land(warehouse, new_folder(spark, "syslog_by_node"), partition_by=["node"])
     return warehouse
 
 

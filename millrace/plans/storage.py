@@ -338,8 +338,8 @@ def dynamic_partition_insert(spark: SparkSession, base_dir: str, folder: str | N
     """Orders written into a month-partitioned dataset, partitions taken from the data.
 
     Written with dynamic partition overwrite: a rerun replaces only the months
-    present in its input.  Rows are clustered by month before the write so each
-    task writes few folders.
+    present in its input.  Rows are rebalanced by month before the write so
+    each task writes few folders.
     """
     orders = with_order_month(read_table(spark, base_dir, "store_orders"))
     folder = folder or new_folder(spark, "orders_by_month")
@@ -349,9 +349,8 @@ def dynamic_partition_insert(spark: SparkSession, base_dir: str, folder: str | N
 
 def write_months(orders_with_month: DataFrame, folder: str) -> str:
     """Write orders partitioned by month, replacing only the months present."""
-    clustered = orders_with_month.repartition("order_month")
     return land(
-        clustered, folder, partition_by=["order_month"], options={"partitionOverwriteMode": "dynamic"}
+        orders_with_month, folder, partition_by=["order_month"], options={"partitionOverwriteMode": "dynamic"}
     )
 
 

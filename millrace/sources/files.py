@@ -36,6 +36,16 @@ def format_name(fmt: str) -> str:
     return AVRO_FORMAT if fmt == "avro" else fmt
 
 
+def clustered_for_write(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
+
+    A rebalance lets adaptive execution split a partition value that holds
+    many rows into several tasks and merge small ones, so each task writes few
+    folders and no task writes a whole hot value alone.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def land(
     df: DataFrame,
     folder: str,
@@ -45,6 +55,8 @@ def land(
     options: dict | None = None,
 ) -> str:
     """Write a DataFrame as a dataset folder and return the folder."""
+    if partition_by:
+        df = clustered_for_write(df, partition_by)
     writer = df.write.mode(mode).format(format_name(fmt))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
