@@ -20,6 +20,7 @@ from ..workspace import shared_root
 _PID = "_mr_pid"
 _LOCAL_ROW = "_mr_local_row"
 _LOCAL_WEIGHT = "_mr_local_weight"
+_MID = "_mr_mid"
 
 
 def _range_count(df: DataFrame, ranges: int | None) -> int:
@@ -46,16 +47,22 @@ def attach_positions(
     spark = df.sparkSession
     shared_root(spark)  # makes sure a checkpoint folder is set
     n = _range_count(df, ranges)
+    # Rows are range-partitioned and sorted inside each range; the id Spark
+    # hands out per row then counts rows in order within the range.  The
+    # reliable checkpoint freezes ranges and ids, so every later use agrees.
     laid_out = (
         df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_MID, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    within = Window.partitionBy(_PID).orderBy(*order)
-    local = laid_out.withColumn(_LOCAL_ROW, F.row_number().over(within))
+    local = laid_out.withColumn(
+        _LOCAL_ROW, F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33) + 1
+    )
     totals = laid_out.groupBy(_PID).agg(F.count(F.lit(1)).alias("_mr_rows"))
     if weight is not None:
-        before = within.rowsBetween(Window.unboundedPreceding, -1)
+        before = Window.partitionBy(_PID).orderBy(_MID).rowsBetween(Window.unboundedPreceding, -1)
         local = local.withColumn(
             _LOCAL_WEIGHT, F.coalesce(F.sum(weight).over(before), F.lit(0))
         )

@@ -192,6 +192,28 @@ def upsert_changes(
     jdbc.merge(latest_per_key(changes.select(*ORDER_COLUMNS)), url, table, ["order_id"], insert_new=insert_new)
 
 
+def replace_folder(spark: SparkSession, df: DataFrame, folder: str) -> str:
+    """Land ``df`` at ``folder``, replacing what is there without deleting it.
+
+    The new data is written beside the folder; an existing folder is renamed
+    aside (kept as ``_replaced-<id>-<name>`` next to it) and the new one is
+    renamed into place.
+    """
+    import uuid
+
+    from ..workspace import exists, rename
+
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    tag = uuid.uuid4().hex[:10]
+    staging = f"{parent}/_incoming-{tag}-{name}"
+    land(df, staging)
+    if exists(spark, folder):
+        rename(spark, folder, f"{parent}/_replaced-{tag}-{name}")
+    if not rename(spark, staging, folder):
+        raise RuntimeError(f"could not move {staging} to {folder}")
+    return folder
+
+
 def import_tables(
     spark: SparkSession, url: str, target: str, tables: list[str] | None = None, parallel: int = 4
 ) -> DataFrame:
@@ -210,7 +232,7 @@ def import_tables(
         df = jdbc.read(spark, url, available[name])
         df = df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
         folder = f"{target.rstrip('/')}/{name}"
-        land(df, folder)
+        replace_folder(spark, df, folder)
         return name, read_back(spark, folder, df.schema).count()
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:

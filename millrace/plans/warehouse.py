@@ -24,13 +24,17 @@ def create_database(spark: SparkSession, name: str, properties: dict | None = No
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{shared_root(spark)}/warehouse/{name}.db'{props}")
 
 
-def managed_table(spark: SparkSession, base_dir: str, database: str = "shop") -> DataFrame:
-    """Categories copied into a managed table of a database with properties."""
+def managed_table(spark: SparkSession, base_dir: str, database: str = "shop", table: str | None = None) -> DataFrame:
+    """Categories copied into a managed table of a database with properties.
+
+    Without a table name, each run creates its own table, so no earlier run's
+    managed data is dropped.
+    """
     create_database(spark, database, {"purpose": "store catalogue", "team": "etl"})
+    table = table or "categories_" + new_folder(spark, "t").rsplit("-", 1)[1]
     read_table(spark, base_dir, "categories").createOrReplaceTempView("_categories_src")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.categories")
-    spark.sql(f"CREATE TABLE {database}.categories USING parquet AS SELECT * FROM _categories_src")
-    return spark.table(f"{database}.categories")
+    spark.sql(f"CREATE TABLE {database}.{table} USING parquet AS SELECT * FROM _categories_src")
+    return spark.table(f"{database}.{table}")
 
 
 CATEGORIES_SQL = "SELECT * FROM categories"

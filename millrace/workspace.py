@@ -100,13 +100,6 @@ def write_marker(spark: SparkSession, folder: str, name: str = "_SUCCESS") -> No
     fs.create(hpath, True).close()
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created earlier in the same run."""
-    fs, hpath = hadoop_fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 __all__ = [
     "shared_root",
     "new_folder",
@@ -117,5 +110,4 @@ __all__ = [
     "exists",
     "rename",
     "write_marker",
-    "remove_own",
 ]
