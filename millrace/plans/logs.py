@@ -323,3 +323,52 @@ SELECT 'crawler' AS route, file_name, line_no, host, status FROM a WHERE parsed
 UNION ALL SELECT 'private', file_name, line_no, host, status FROM a WHERE parsed AND host LIKE '10.%'
 UNION ALL SELECT 'isp', file_name, line_no, host, status FROM a WHERE parsed AND host LIKE '%.example.net'
 """
+
+
+# ---------------------------------------------------------------- log summaries
+
+def hourly_status_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per host and UTC hour, split by status class (2xx to 5xx).
+
+    A partial aggregate runs before the shuffle, so the crawler host that
+    makes a large share of requests is collapsed inside each map task.
+    """
+    req = parsed_requests(spark, base_dir).where(F.col("ts").isNotNull())
+    cls = (F.col("status") / 100).cast("int")
+    return req.groupBy("host", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        *[F.count(F.when(cls == c, 1)).alias(f"s{c}xx") for c in (2, 3, 4, 5)],
+    )
+
+
+HOURLY_STATUS_CLASSES_SQL = f"""
+WITH a AS ({ACCESS_LOG_TABLE_SQL})
+SELECT host, date_trunc('hour', ts) AS hour, COUNT(*) AS requests,
+  COUNT(CASE WHEN status // 100 = 2 THEN 1 END) AS s2xx, COUNT(CASE WHEN status // 100 = 3 THEN 1 END) AS s3xx,
+  COUNT(CASE WHEN status // 100 = 4 THEN 1 END) AS s4xx, COUNT(CASE WHEN status // 100 = 5 THEN 1 END) AS s5xx
+FROM a WHERE parsed AND ts IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def syslog_error_bursts(
+    spark: SparkSession, base_dir: str, minutes: int = 10, threshold: int = 3, year: int = 2024
+) -> DataFrame:
+    """Per node, the fixed time windows in which at least ``threshold`` error messages were logged.
+
+    A message counts as an error when it mentions 'error' in any case.
+    """
+    parsed = parse_syslog(read_table(spark, base_dir, "sys_log"), year).where(F.col("log_ts").isNotNull())
+    errors = parsed.where(F.lower("message").contains("error"))
+    w = F.window("log_ts", f"{minutes} minutes")
+    bursts = errors.groupBy("node", w.alias("w")).agg(F.count(F.lit(1)).alias("n_errors"))
+    return bursts.where(F.col("n_errors") >= threshold).select(
+        "node", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_errors"
+    )
+
+
+SYSLOG_ERROR_BURSTS_SQL = f"""
+WITH p AS ({GATED_LOG_ETL_SQL}),
+e AS (SELECT node, time_bucket(INTERVAL 10 MINUTE, log_ts) AS window_start FROM p WHERE contains(lower(message), 'error'))
+SELECT node, window_start, window_start + INTERVAL 10 MINUTE AS window_end, COUNT(*) AS n_errors
+FROM e GROUP BY 1, 2 HAVING COUNT(*) >= 3
+"""

@@ -825,3 +825,66 @@ WITH c AS (SELECT customer_id, ROW_NUMBER() OVER (ORDER BY customer_id) AS posit
 p AS (SELECT product_id, ROW_NUMBER() OVER (ORDER BY product_id) AS position FROM products)
 SELECT CAST(c.position AS BIGINT) AS position, c.customer_id, p.product_id FROM c JOIN p ON c.position = p.position
 """
+
+
+# ---------------------------------------------------------------- customer and catalogue activity
+
+def customer_first_last_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's first and last order day, the days between them and the order count."""
+    orders = read_table(spark, base_dir, "store_orders").where(F.col("order_customer_id").isNotNull())
+    d = order_day("order_date")
+    per = orders.groupBy(F.col("order_customer_id").alias("customer_id")).agg(
+        F.min(d).alias("first_order"), F.max(d).alias("last_order"),
+        F.count(F.lit(1)).alias("n_orders"),
+    )
+    return per.withColumn("span_days", F.datediff("last_order", "first_order"))
+
+
+CUSTOMER_FIRST_LAST_ORDER_SQL = """
+SELECT order_customer_id AS customer_id, MIN(CAST(substr(order_date, 1, 10) AS DATE)) AS first_order,
+  MAX(CAST(substr(order_date, 1, 10) AS DATE)) AS last_order, COUNT(*) AS n_orders,
+  CAST(MAX(CAST(substr(order_date, 1, 10) AS DATE)) - MIN(CAST(substr(order_date, 1, 10) AS DATE)) AS INTEGER) AS span_days
+FROM store_orders WHERE order_customer_id IS NOT NULL GROUP BY 1
+"""
+
+
+def stale_products(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31", days: int = 90) -> DataFrame:
+    """Products with no order line on an order dated in the n days up to ``as_of``.
+
+    The recent (order, product) pairs are reduced to distinct product ids
+    before the anti join, so the join moves one row per sold product.
+    """
+    ref = F.lit(as_of).cast("date")
+    recent = read_table(spark, base_dir, "store_orders").where(
+        order_day("order_date").between(F.date_sub(ref, days), ref)
+    ).select(F.col("order_id").alias("order_item_order_id"))
+    sold = read_table(spark, base_dir, "order_lines").join(recent, "order_item_order_id", "left_semi").select(
+        F.col("order_item_product_id").alias("product_id")).distinct()
+    products = read_table(spark, base_dir, "products").select("product_id", "product_name")
+    return products.join(sold, "product_id", "left_anti")
+
+
+STALE_PRODUCTS_SQL = """
+SELECT product_id, product_name FROM products p WHERE NOT EXISTS (
+  SELECT 1 FROM order_lines l JOIN store_orders o ON l.order_item_order_id = o.order_id
+  WHERE l.order_item_product_id = p.product_id
+    AND CAST(substr(o.order_date, 1, 10) AS DATE) BETWEEN DATE '2024-12-31' - 90 AND DATE '2024-12-31')
+"""
+
+
+def change_feed_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order in the change feed: changes, distinct statuses, first and last change time."""
+    changes = read_table(spark, base_dir, "order_changes")
+    return changes.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.count_distinct("order_status").alias("n_statuses"),
+        F.min("last_modified").alias("first_change"),
+        F.max("last_modified").alias("last_change"),
+    )
+
+
+CHANGE_FEED_CHURN_SQL = """
+SELECT order_id, COUNT(*) AS n_changes, COUNT(DISTINCT order_status) AS n_statuses,
+       MIN(last_modified) AS first_change, MAX(last_modified) AS last_change
+FROM order_changes GROUP BY 1
+"""

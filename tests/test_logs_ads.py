@@ -63,3 +63,12 @@ def test_database_jobs(spark, odd_dir, job, sql):
 
 def test_gate_closed_gives_nothing(spark, small_dir):
     assert logs.gated_log_etl(spark, small_dir, minimum=10**9).count() == 0
+
+
+@pytest.mark.parametrize("job,sql", [(logs.hourly_status_classes, logs.HOURLY_STATUS_CLASSES_SQL),
+                                     (logs.syslog_error_bursts, logs.SYSLOG_ERROR_BURSTS_SQL)],
+                         ids=["hourly_status_classes", "syslog_error_bursts"])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_summaries(spark, small_dir, odd_dir, which, job, sql):
+    base = small_dir if which == "small" else odd_dir
+    assert_same(job(spark, base), base, sql)

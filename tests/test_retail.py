@@ -36,6 +36,9 @@ CASES = [
     (retail.top_dense_n_per_group, retail.TOP_DENSE_N_PER_GROUP_SQL),
     (retail.product_name_patterns, retail.PRODUCT_NAME_PATTERNS_SQL),
     (retail.zip_by_position, retail.ZIP_BY_POSITION_SQL),
+    (retail.customer_first_last_order, retail.CUSTOMER_FIRST_LAST_ORDER_SQL),
+    (retail.stale_products, retail.STALE_PRODUCTS_SQL),
+    (retail.change_feed_churn, retail.CHANGE_FEED_CHURN_SQL),
 ]
 
 
