@@ -30,6 +30,19 @@ def _range_count(df: DataFrame, ranges: int | None) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), 1)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the reliable checkpoint folder and read it from there.
+
+    For inputs that are expensive to recompute (aggregates over large tables)
+    and are read several times by the ranking operators.
+    """
+    shared_root(df.sparkSession)
+    staged = df.persist()
+    saved = staged.checkpoint(eager=True)
+    staged.unpersist()
+    return saved
+
+
 def attach_positions(
     df: DataFrame,
     order: list[Column],
@@ -50,13 +63,16 @@ def attach_positions(
     # Rows are range-partitioned and sorted inside each range; the id Spark
     # hands out per row then counts rows in order within the range.  The
     # reliable checkpoint freezes ranges and ids, so every later use agrees.
-    laid_out = (
+    staged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .persist()
     )
+    # Cached first, so writing the checkpoint does not recompute the ranges.
+    laid_out = staged.checkpoint(eager=True)
+    staged.unpersist()
     local = laid_out.withColumn(
         _LOCAL_ROW, F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33) + 1
     )

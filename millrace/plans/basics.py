@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import order_day
 from ..functions.numbers import cents, cents_or_zero, money_double
 from ..functions.text import split_keep_empty
-from ..operators.ranking import attach_positions, rank_by_value
+from ..operators.ranking import attach_positions, materialize, rank_by_value
 from ..operators.relational import subtract_rows
 from ..sources.tables import read_table
 from .retail import ORDER_COLUMNS, order_totals, unique_lines
@@ -815,7 +815,7 @@ def _customer_volume(spark, base_dir):
 
 def rank_global(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rank of every customer by volume over all customers (gaps after ties)."""
-    ranked = rank_by_value(_customer_volume(spark, base_dir), "volume", descending=True)
+    ranked = rank_by_value(materialize(_customer_volume(spark, base_dir)), "volume", descending=True)
     return ranked.select("customer_id", "volume", "rank")
 
 
@@ -837,7 +837,7 @@ def rank_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
         money_double(F.sum(cents_or_zero("order_item_subtotal"))).alias("revenue"))
     p = _products(spark, base_dir).where(F.col("product_category_id").isNotNull()).select(
         "product_id", "product_category_id")
-    rows = per.join(p, "product_id")
+    rows = materialize(per.join(p, "product_id"))
     return rank_by_value(rows, "revenue", group=["product_category_id"], descending=True).select(
         "product_category_id", "product_id", "revenue", "rank")
 
@@ -854,8 +854,8 @@ FROM r JOIN products p ON r.product_id = p.product_id WHERE p.product_category_i
 
 def dense_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense rank of customers by volume overall and within their state."""
-    v = _customer_volume(spark, base_dir).join(
-        _customers(spark, base_dir).select("customer_id", "customer_state"), "customer_id")
+    v = materialize(_customer_volume(spark, base_dir).join(
+        _customers(spark, base_dir).select("customer_id", "customer_state"), "customer_id"))
     a = rank_by_value(v, "volume", descending=True, rank="_r1", dense_rank="dense_rank")
     b = rank_by_value(a, "volume", group=["customer_state"], descending=True, rank="_r2", dense_rank="state_dense_rank")
     return b.select("customer_id", "customer_state", "volume", "dense_rank", "state_dense_rank")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import order_day, order_month
 from ..functions.numbers import cents, cents_or_zero, money_double
-from ..operators.ranking import attach_positions, rank_by_value, top_per_group
+from ..operators.ranking import attach_positions, materialize, rank_by_value, top_per_group
 from ..operators.relational import cogroup_lists, subtract_rows
 from ..sources.tables import read_table
 
@@ -526,9 +526,9 @@ def sales_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     customers = read_table(spark, base_dir, "customers").select(
         "customer_id", F.upper(F.trim("customer_state")).alias("territory")
     )
-    rows = volume.join(customers, "customer_id").select(
+    rows = materialize(volume.join(customers, "customer_id").select(
         "customer_id", "territory", money_double("_v").alias("volume")
-    )
+    ))
     ranked = rank_by_value(rows, "volume", descending=True, rank="overall_rank", dense_rank="_d1")
     ranked = rank_by_value(
         ranked, "volume", group=["territory"], descending=True, rank="territory_rank", dense_rank="_d2"
