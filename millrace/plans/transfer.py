@@ -301,11 +301,17 @@ def import_null_encoded(
     return target
 
 
+# Null marker for reading delimited text whose nulls were already written as
+# tokens: a character no value holds, so every empty field reads back as ''.
+_NO_NULL = "\u0000"
+
+
 def read_delimited_strings(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Comma-delimited text read back with every column as a string."""
+    """Comma-delimited text read back with every column as a string; '' stays ''."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (
         spark.read.schema(schema).option("sep", ",").option("quote", '"').option("escape", '"')
+        .option("nullValue", _NO_NULL)
         .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False).csv(folder)
     )
