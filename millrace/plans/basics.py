@@ -65,6 +65,12 @@ def key_value_reshape(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed.select(F.col("value").alias("key"), F.col("key").alias("value"))
 
 
+KEY_VALUE_RESHAPE_SQL = """
+SELECT {'product_id': order_item_product_id, 'quantity': order_item_quantity} AS key, order_item_order_id AS value
+FROM order_lines
+"""
+
+
 def filter_compare(spark: SparkSession, base_dir: str, min_id: int = 1000) -> DataFrame:
     """Orders whose id exceeds a parameter."""
     return _orders(spark, base_dir).where(F.col("order_id") > min_id)
@@ -613,6 +619,18 @@ def cogroup(spark: SparkSession, base_dir: str) -> DataFrame:
     return cogroup_lists(o, c, "customer_id", "id", "id", "snapshot_orders", "change_orders", right_order=["id"])
 
 
+COGROUP_SQL = """
+WITH keys AS (SELECT order_customer_id AS customer_id FROM store_orders WHERE order_customer_id IS NOT NULL
+              UNION SELECT order_customer_id FROM order_changes WHERE order_customer_id IS NOT NULL),
+a AS (SELECT order_customer_id AS customer_id, list_sort(list(CAST(order_id AS VARCHAR))) AS l FROM store_orders
+      WHERE order_customer_id IS NOT NULL GROUP BY 1),
+b AS (SELECT order_customer_id AS customer_id, list_sort(list(CAST(order_id AS VARCHAR))) AS l FROM order_changes
+      WHERE order_customer_id IS NOT NULL GROUP BY 1)
+SELECT k.customer_id, COALESCE(a.l, CAST([] AS VARCHAR[])) AS snapshot_orders, COALESCE(b.l, CAST([] AS VARCHAR[])) AS change_orders
+FROM keys k LEFT JOIN a ON k.customer_id = a.customer_id LEFT JOIN b ON k.customer_id = b.customer_id
+"""
+
+
 # ---------------------------------------------------------------- aggregates
 
 def count_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -192,3 +192,14 @@ def inline_table(spark: SparkSession, base_dir: str) -> DataFrame:
     lookup = spark.createDataFrame(list(STATUS_DESCRIPTIONS), "order_status string, description string")
     counts = read_table(spark, base_dir, "store_orders").groupBy("order_status").count()
     return counts.join(F.broadcast(lookup), "order_status", "left")
+
+
+INLINE_TABLE_SQL = """
+WITH lookup(order_status, description) AS (VALUES
+  ('COMPLETE', 'delivered'), ('CLOSED', 'delivered and closed'), ('PENDING', 'awaiting action'),
+  ('PENDING_PAYMENT', 'awaiting payment'), ('PROCESSING', 'being prepared'),
+  ('PAYMENT_REVIEW', 'payment under review'), ('ON_HOLD', 'on hold'), ('CANCELED', 'cancelled'),
+  ('SUSPECTED_FRAUD', 'held for fraud review'))
+SELECT c.order_status, c.count, l.description
+FROM (SELECT order_status, COUNT(*) AS count FROM store_orders GROUP BY 1) c LEFT JOIN lookup l ON c.order_status = l.order_status
+"""

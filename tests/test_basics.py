@@ -6,6 +6,8 @@ from millrace.plans import basics
 from tests.oracle import assert_same
 
 CASES = [
+    (basics.key_value_reshape, basics.KEY_VALUE_RESHAPE_SQL),
+    (basics.cogroup, basics.COGROUP_SQL),
     (basics.project_alias, basics.PROJECT_ALIAS_SQL),
     (basics.filter_compare, basics.FILTER_COMPARE_SQL),
     (basics.filter_boolean, basics.FILTER_BOOLEAN_SQL),
@@ -73,14 +75,12 @@ CASES = [
 ]
 
 NO_SQL = [
-    basics.key_value_reshape,
     basics.split_head,
     basics.url_parts,
     basics.cast_types,
     basics.round_decimal,
     basics.build_array_map,
     basics.row_to_map,
-    basics.cogroup,
 ]
 
 

@@ -29,6 +29,7 @@ CASES = [
     (udfs.register_function, udfs.REGISTER_FUNCTION_SQL),
     (udfs.custom_aggregate, udfs.CUSTOM_AGGREGATE_SQL),
     (logs.route_by_pattern, logs.ROUTE_BY_PATTERN_SQL),
+    (formats.inline_table, formats.INLINE_TABLE_SQL),
 ]
 
 
