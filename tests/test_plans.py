@@ -59,3 +59,9 @@ def test_no_python_in_the_plan(spark, small_dir, job):
         df = job(spark, small_dir)
     plan = _plan(df)
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_join_with_equality_in_where_plans_as_hash_join(spark, small_dir):
+    plan = _plan(basics.join_where(spark, small_dir))
+    assert ("BroadcastHashJoin" in plan or "SortMergeJoin" in plan or "ShuffledHashJoin" in plan)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
