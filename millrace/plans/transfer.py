@@ -324,7 +324,7 @@ def decode_null_tokens(df: DataFrame, schema, null_string: str = "", null_non_st
         token = null_string if f.dataType.simpleString() == "string" else null_non_string
         c = F.col(f.name)
         c = F.when(c == F.lit(token), F.lit(None)).otherwise(c)
-        out.append(c.cast(f.dataType).alias(f.name) if f.dataType.simpleString() != "string" else c.alias(f.name))
+        out.append(c.try_cast(f.dataType).alias(f.name) if f.dataType.simpleString() != "string" else c.alias(f.name))
     return df.select(*out)
 
 

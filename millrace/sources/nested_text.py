@@ -46,7 +46,7 @@ def _encode_scalar(c: Column) -> Column:
 
 def _decode_scalar(c: Column, dtype: DataType) -> Column:
     text = F.when(c != F.lit(NULL_MARK), _unescape(c))
-    return text if isinstance(dtype, StringType) else text.cast(dtype)
+    return text if isinstance(dtype, StringType) else text.try_cast(dtype)
 
 
 def _encode(c: Column, dtype: DataType) -> Column:
