@@ -13,13 +13,16 @@ from .retail import ORDER_COLUMNS
 
 
 def text_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Web log lines landed as text in two folders and read back from both paths at once."""
+    """Web log lines landed as text, one folder per server, and read back from all folders at once."""
+    from ..workspace import hadoop_fs
+
     web = read_table(spark, base_dir, "web_log")
-    a, b = new_folder(spark, "lines_a"), new_folder(spark, "lines_b")
-    half = F.abs(F.hash("file_name")) % 2 == 0
-    web.where(half).select(F.col("line").alias("value")).write.text(a)
-    web.where(~half).select(F.col("line").alias("value")).write.text(b)
-    return spark.read.text([a, b]).select(F.col("value").alias("line"))
+    folder = new_folder(spark, "lines_by_server")
+    server = F.substring_index("file_name", "/", 1)
+    land(web.select(server.alias("server"), F.col("line").alias("value")), folder, "text", partition_by=["server"])
+    fs, root = hadoop_fs(spark, folder)
+    paths = sorted(st.getPath().toString() for st in fs.listStatus(root) if st.isDirectory())
+    return spark.read.text(paths).select(F.col("value").alias("line"))
 
 
 TEXT_SCAN_SQL = "SELECT line FROM web_log"
