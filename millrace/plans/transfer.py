@@ -192,7 +192,7 @@ def upsert_changes(
     jdbc.merge(latest_per_key(changes.select(*ORDER_COLUMNS)), url, table, ["order_id"], insert_new=insert_new)
 
 
-def replace_folder(spark: SparkSession, df: DataFrame, folder: str) -> str:
+def replace_folder(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parquet") -> str:
     """Land ``df`` at ``folder``, replacing what is there without deleting it.
 
     The new data is written beside the folder; an existing folder is renamed
@@ -206,7 +206,7 @@ def replace_folder(spark: SparkSession, df: DataFrame, folder: str) -> str:
     parent, name = folder.rstrip("/").rsplit("/", 1)
     tag = uuid.uuid4().hex[:10]
     staging = f"{parent}/_incoming-{tag}-{name}"
-    land(df, staging)
+    land(df, staging, fmt)
     if exists(spark, folder):
         rename(spark, folder, f"{parent}/_replaced-{tag}-{name}")
     if not rename(spark, staging, folder):
@@ -246,14 +246,14 @@ def import_split(
     """Read a table as n parallel ranges of a column and land one output per range."""
     lo, hi = jdbc.column_bounds(spark, url, table, split_column)
     df = jdbc.read(spark, url, table, split_column, n, (lo, hi))
-    land(df, target)
+    replace_folder(spark, df, target)
     return read_back(spark, target, df.schema)
 
 
 def import_where(spark: SparkSession, url: str, table: str, predicate: str, target: str) -> DataFrame:
     """Land only the rows matching a SQL predicate; the filter is pushed to the database."""
     df = jdbc.read(spark, url, table).where(predicate)
-    land(df, target)
+    replace_folder(spark, df, target)
     return read_back(spark, target, df.schema)
 
 
@@ -263,7 +263,7 @@ def import_query(
     """Land the result of a free-form query, read in parallel ranges of a column."""
     source = f"({query}) q"
     df = jdbc.read(spark, url, source, split_column, n)
-    land(df, target)
+    replace_folder(spark, df, target)
     return read_back(spark, target, df.schema)
 
 
@@ -281,7 +281,7 @@ def import_boundary(
         lo, hi = c.query_one(q)
     df = jdbc.read(spark, url, table, column, n, (lo, hi)).select(*columns)
     df = df.where(F.col(column).between(F.lit(lo), F.lit(hi)))
-    land(df, target)
+    replace_folder(spark, df, target)
     return read_back(spark, target, df.schema)
 
 
@@ -331,8 +331,8 @@ def decode_null_tokens(df: DataFrame, schema, null_string: str = "", null_non_st
 # ---------------------------------------------------------------- round trip
 
 def land_in_warehouse(df: DataFrame, folder: str) -> DataFrame:
-    """Land a DataFrame in a warehouse folder and return the landed data."""
-    land(df, folder)
+    """Land a DataFrame in a warehouse folder (replacing it) and return the landed data."""
+    replace_folder(df.sparkSession, df, folder)
     return read_back(df.sparkSession, folder, df.schema)
 
 
@@ -369,5 +369,7 @@ def import_as(
     """Copy one database table into a dataset folder in a format, appending or replacing."""
     df = jdbc.read(spark, url, table, split_column, partitions if split_column else 1)
     df = df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
+    if mode == "overwrite":
+        return replace_folder(spark, df, target, fmt)
     land(df, target, fmt, mode=mode)
     return target

@@ -26,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.conf.get(_CONF_KEY, None)
         except Exception:
             root = None
+    if root and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     if not root:
         root = sc.getCheckpointDir()
     if root:
@@ -44,19 +46,6 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file calls can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def list_files(spark: SparkSession, folder: str, suffix: str | None = None) -> list[str]:
     """Names of the data files directly in a folder, through Hadoop's file system."""
     jvm = spark.sparkContext._jvm
@@ -103,8 +92,6 @@ def write_marker(spark: SparkSession, folder: str, name: str = "_SUCCESS") -> No
 __all__ = [
     "shared_root",
     "new_folder",
-    "local_path",
-    "is_local_fs",
     "list_files",
     "hadoop_fs",
     "exists",
