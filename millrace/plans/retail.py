@@ -888,3 +888,50 @@ SELECT order_id, COUNT(*) AS n_changes, COUNT(DISTINCT order_status) AS n_status
        MIN(last_modified) AS first_change, MAX(last_modified) AS last_change
 FROM order_changes GROUP BY 1
 """
+
+
+def repeat_purchase_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer with two or more orders: the mean and median days between consecutive orders.
+
+    Consecutive orders are found without a per-customer window: orders get a
+    global position in (customer, day, id) order, and each order is joined to
+    the one at the previous position when it has the same customer.  The exact
+    median takes a second positioning of the gaps by size; a customer with a
+    very large history is spread over ranges like any other rows.
+    """
+    orders = read_table(spark, base_dir, "store_orders").where(F.col("order_customer_id").isNotNull()).select(
+        F.col("order_customer_id").alias("customer_id"), order_day("order_date").alias("day"), "order_id"
+    )
+    placed = attach_positions(orders, [F.col("customer_id"), F.col("day").asc_nulls_first(), F.col("order_id")])
+    prev = placed.select(
+        F.col("customer_id").alias("_c"), (F.col("position") + 1).alias("_p"), F.col("day").alias("_prev")
+    )
+    gaps = placed.join(prev, (placed.position == prev._p) & (placed.customer_id == prev._c)).select(
+        "customer_id", F.datediff("day", "_prev").alias("gap"), "order_id"
+    )
+    by_size = attach_positions(gaps, [F.col("customer_id"), F.col("gap").asc_nulls_last(), F.col("order_id")])
+    stats = by_size.groupBy(F.col("customer_id").alias("_c")).agg(
+        F.min("position").alias("_p0"), F.count(F.lit(1)).alias("_n"), F.count("gap").alias("_known"),
+        F.avg("gap").alias("mean_gap_days"),
+    )
+    ranked = by_size.join(stats, by_size.customer_id == stats._c).withColumn("_i", F.col("position") - F.col("_p0"))
+    lo = F.floor((F.col("_known") - 1) / 2)
+    hi = F.ceil((F.col("_known") - 1) / 2)
+    middle = ranked.where((F.col("_i") == lo) | (F.col("_i") == hi)).groupBy("customer_id").agg(
+        F.avg("gap").alias("median_gap_days")
+    )
+    return stats.join(middle, stats._c == middle.customer_id, "left").select(
+        F.col("_c").alias("customer_id"), (F.col("_n") + 1).cast("bigint").alias("n_orders"),
+        "mean_gap_days", "median_gap_days",
+    )
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = """
+WITH o AS (SELECT order_customer_id AS c, CAST(substr(order_date, 1, 10) AS DATE) AS d, order_id
+           FROM store_orders WHERE order_customer_id IS NOT NULL),
+g AS (SELECT c, d - LAG(d) OVER (PARTITION BY c ORDER BY d NULLS FIRST, order_id) AS gap,
+             ROW_NUMBER() OVER (PARTITION BY c ORDER BY d NULLS FIRST, order_id) AS rn FROM o)
+SELECT c AS customer_id, CAST(COUNT(*) + 1 AS BIGINT) AS n_orders, AVG(gap) AS mean_gap_days,
+       CAST(MEDIAN(gap) AS DOUBLE) AS median_gap_days
+FROM g WHERE rn > 1 GROUP BY c
+"""

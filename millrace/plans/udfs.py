@@ -40,29 +40,25 @@ SELECT -customer_id AS neg_id, lower(trim(customer_lname, ' \t')) AS last_name F
 """
 
 
-def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per-partition combiner: one (key, sum, count) row for each key seen in the partition."""
-    parts = [
-        b.groupby("customer_id")["total"].agg(s="sum", n="count")
-        for b in batches if len(b)
-    ]
-    if not parts:
-        return
-    merged = pd.concat(parts).groupby(level=0).sum().reset_index()
-    yield merged.astype({"customer_id": "int64", "s": "float64", "n": "int64"})
-
-
 def custom_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean order total per customer, combined per partition then merged across partitions.
 
-    The combiner keeps one (sum, count) state per key and partition, so its
+    The per-partition combiner keeps one (sum, count) state per key, so its
     memory is bounded by the keys a partition holds, not by their rows.
     """
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Defined here so it travels to the Python workers by value.
+        parts = [b.groupby("customer_id")["total"].agg(s="sum", n="count") for b in batches if len(b)]
+        if not parts:
+            return
+        merged = pd.concat(parts).groupby(level=0).sum().reset_index()
+        yield merged.astype({"customer_id": "int64", "s": "float64", "n": "int64"})
+
     totals = order_totals(read_table(spark, base_dir, "order_lines"))
     orders = read_table(spark, base_dir, "store_orders").where(F.col("order_customer_id").isNotNull()).select(
         "order_id", F.col("order_customer_id").alias("customer_id"))
     per_order = totals.join(orders, "order_id").select("customer_id", F.col("total").cast("double").alias("total"))
-    partial = per_order.mapInPandas(_partial_sums, "customer_id bigint, s double, n bigint")
+    partial = per_order.mapInPandas(partial_sums, "customer_id bigint, s double, n bigint")
     merged = partial.groupBy("customer_id").agg(F.sum("s").alias("s"), F.sum("n").alias("n_orders"))
     return merged.select("customer_id", "n_orders", (F.col("s") / F.col("n_orders")).alias("avg_total"))
 
@@ -78,28 +74,27 @@ FROM t JOIN store_orders o ON t.order_id = o.order_id WHERE o.order_customer_id
 PRICE_BAND = 25.0
 
 
-def _band_shares(group: pd.DataFrame) -> pd.DataFrame:
-    """For one category: each band's share of products and the running share."""
-    g = group.sort_values("band")
-    total = g["n"].sum()
-    return pd.DataFrame({
-        "product_category_id": g["product_category_id"].astype("int32"),
-        "band": g["band"].astype("int64"),
-        "n": g["n"].astype("int64"),
-        "share": g["n"] / total,
-        "running_share": g["n"].cumsum() / total,
-    })
-
-
 def custom_group_rows(spark: SparkSession, base_dir: str, band: float = PRICE_BAND) -> DataFrame:
     """Per category, the share of products in each price band and the running share.
 
     Products are first counted per (category, band) by a built-in aggregate,
     so each group handed to the pandas function holds at most one row per band.
     """
+    def band_shares(group: pd.DataFrame) -> pd.DataFrame:
+        # For one category: each band's share of products and the running share.
+        g = group.sort_values("band")
+        total = g["n"].sum()
+        return pd.DataFrame({
+            "product_category_id": g["product_category_id"].astype("int32"),
+            "band": g["band"].astype("int64"),
+            "n": g["n"].astype("int64"),
+            "share": g["n"] / total,
+            "running_share": g["n"].cumsum() / total,
+        })
+
     p = read_table(spark, base_dir, "products").where(
         F.col("product_price").isNotNull() & F.col("product_category_id").isNotNull())
     bands = p.groupBy("product_category_id", F.floor(F.col("product_price") / band).alias("band")).agg(
         F.count(F.lit(1)).alias("n"))
     return bands.groupBy("product_category_id").applyInPandas(
-        _band_shares, "product_category_id int, band bigint, n bigint, share double, running_share double")
+        band_shares, "product_category_id int, band bigint, n bigint, share double, running_share double")

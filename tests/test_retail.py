@@ -39,6 +39,7 @@ CASES = [
     (retail.customer_first_last_order, retail.CUSTOMER_FIRST_LAST_ORDER_SQL),
     (retail.stale_products, retail.STALE_PRODUCTS_SQL),
     (retail.change_feed_churn, retail.CHANGE_FEED_CHURN_SQL),
+    (retail.repeat_purchase_interval, retail.REPEAT_PURCHASE_INTERVAL_SQL),
 ]
 
 
