@@ -121,7 +121,9 @@ def write_hourly_slices(requests: DataFrame, folder: str) -> list[str]:
     """Write requests into one folder per UTC hour and mark every folder ready.
 
     Returns the hour labels written.  A late line lands in the folder of its
-    own earlier hour.  Markers are written only after the data is committed.
+    own earlier hour; a request without a real time lands in the null-hour
+    folder, which no time range selects.  Markers are written only after the
+    data is committed.
     """
     spark = requests.sparkSession
     sliced = requests.withColumn("hour", F.date_format("ts", "yyyy-MM-dd-HH"))
@@ -165,9 +167,7 @@ def time_slice_scan(
     start: str = "2024-12-03 00:00:00", end: str = "2024-12-03 06:00:00",
 ) -> DataFrame:
     """Parsed requests landed in hourly folders; the ready hours in [start, end) read back."""
-    requests = parsed_requests(spark, base_dir).where(F.col("ts").isNotNull()).select(
-        "file_name", "line_no", "ts", "host", "path", "status"
-    )
+    requests = parsed_requests(spark, base_dir).select("file_name", "line_no", "ts", "host", "path", "status")
     folder = new_folder(spark, "request_hours")
     write_hourly_slices(requests, folder)
     columns = list(requests.columns)
@@ -332,8 +332,10 @@ def hourly_status_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A partial aggregate runs before the shuffle, so the crawler host that
     makes a large share of requests is collapsed inside each map task.
+    Requests whose time names no real date fall in a null hour.  No filter
+    is placed on parsed fields: Catalyst would inline the parse into it.
     """
-    req = parsed_requests(spark, base_dir).where(F.col("ts").isNotNull())
+    req = parsed_requests(spark, base_dir)
     cls = (F.col("status") / 100).cast("int")
     return req.groupBy("host", F.date_trunc("hour", "ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
@@ -346,7 +348,7 @@ WITH a AS ({ACCESS_LOG_TABLE_SQL})
 SELECT host, date_trunc('hour', ts) AS hour, COUNT(*) AS requests,
   COUNT(CASE WHEN status // 100 = 2 THEN 1 END) AS s2xx, COUNT(CASE WHEN status // 100 = 3 THEN 1 END) AS s3xx,
   COUNT(CASE WHEN status // 100 = 4 THEN 1 END) AS s4xx, COUNT(CASE WHEN status // 100 = 5 THEN 1 END) AS s5xx
-FROM a WHERE parsed AND ts IS NOT NULL GROUP BY 1, 2
+FROM a WHERE parsed GROUP BY 1, 2
 """
 
 
