@@ -9,6 +9,8 @@ expression is not re-run per field.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def with_regex_groups(df: DataFrame, text: str, pattern: str, n: int) -> DataFra
     the separator character itself, that row falls back to one
     ``regexp_extract`` per group, so the result is always exact.  The
     projections are kept apart, so Spark does not inline the expensive
-    expression into every use.
+    expression into every use of a field.
     """
     template = _GROUP_SEP.join(f"${i}" for i in range(1, n + 1))
     t = F.col(text)
@@ -49,9 +51,17 @@ def with_regex_groups(df: DataFrame, text: str, pattern: str, n: int) -> DataFra
         _PARTS, F.when(F.col(_OK), F.split(F.regexp_replace(t, pattern, template), _GROUP_SEP, -1))
     )
     exact = F.array(*[F.regexp_extract(t, pattern, i) for i in range(1, n + 1)])
-    return staged.withColumn(
+    grouped = staged.withColumn(
         _GROUPS, F.when(F.size(_PARTS) == n, F.col(_PARTS)).when(F.col(_OK), exact)
     ).drop(_PARTS)
+    # Lines seen and lines parsed are published as named metrics.  The
+    # observation also keeps later filters on parsed fields above this point,
+    # so they test the computed fields instead of re-running the expression.
+    return grouped.observe(
+        f"parse_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col(_OK), 1)).alias("parsed"),
+    )
 
 
 def _g(i: int) -> Column:
