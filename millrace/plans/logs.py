@@ -211,6 +211,20 @@ def threshold_extract(
     )
 
 
+THRESHOLD_EXTRACT_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (event_id) event_id, body FROM agent_events WHERE source = 'quakes'),
+f AS (SELECT regexp_extract_all(body, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS x FROM e),
+q AS (SELECT x[12] AS quake_id, TRY_CAST(replace(replace(x[1], 'T', ' '), 'Z', '') AS TIMESTAMP) AS quake_time,
+             TRY_CAST(trim(x[5]) AS DOUBLE) AS mag,
+             CASE WHEN x[14] LIKE '"%"' THEN replace(substr(x[14], 2, length(x[14]) - 2), '""', '"') ELSE x[14] END AS place
+      FROM f),
+h AS (SELECT * FROM q WHERE mag IS NOT NULL AND quake_time >= TIMESTAMP '2024-12-07 12:00:00' - INTERVAL 1 HOUR
+        AND quake_time < TIMESTAMP '2024-12-07 12:00:00')
+SELECT quake_id, quake_time, mag, place FROM h
+WHERE (SELECT MAX(mag) FROM h) >= 4.0 AND mag >= (SELECT MAX(mag) FROM h)
+"""
+
+
 # ---------------------------------------------------------------- log exports
 
 SYSLOG_EVENT_COLUMNS = ["file_name", "line_no", "log_ts", "node", "process", "message"]

@@ -474,6 +474,15 @@ def sort_within_group(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+SORT_WITHIN_GROUP_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines)
+SELECT order_item_order_id AS order_id,
+       list_sort(list({'price': order_item_product_price, 'item_id': order_item_id,
+                       'product_id': order_item_product_id})) AS lines
+FROM l GROUP BY 1
+"""
+
+
 def collect_set_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sorted distinct order statuses of each customer, with its order count."""
     orders = read_table(spark, base_dir, "store_orders").where(F.col("order_customer_id").isNotNull())
@@ -700,6 +709,16 @@ def order_change_cogroup(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+ORDER_CHANGE_COGROUP_SQL = """
+WITH keys AS (SELECT order_id FROM store_orders UNION SELECT order_id FROM order_changes),
+b AS (SELECT order_id, list_sort(list(order_status)) AS s FROM store_orders GROUP BY 1),
+c AS (SELECT order_id, list(order_status ORDER BY last_modified, order_status) AS s FROM order_changes GROUP BY 1)
+SELECT k.order_id, COALESCE(b.s, CAST([] AS VARCHAR[])) AS base_statuses,
+       COALESCE(c.s, CAST([] AS VARCHAR[])) AS change_statuses
+FROM keys k LEFT JOIN b ON k.order_id = b.order_id LEFT JOIN c ON k.order_id = c.order_id
+"""
+
+
 def two_level_aggregate(spark: SparkSession, base_dir: str, buckets: int = 4, seed: int = 5) -> DataFrame:
     """A seeded maximum of quantity inside each bucket, then a seeded sum across buckets."""
     lines = read_table(spark, base_dir, "order_lines")

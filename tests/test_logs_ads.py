@@ -47,6 +47,12 @@ def _expected_quakes(base_dir, as_of, threshold):
     return sorted(r for r in rows if m >= threshold and r[2] >= m)
 
 
+@pytest.mark.parametrize("as_of,threshold", [("2024-12-03 16:00:00", 1.0), ("2024-12-02 09:00:00", 0.0)])
+def test_threshold_extract_against_sql(spark, odd_dir, as_of, threshold):
+    sql = logs.THRESHOLD_EXTRACT_SQL.replace("2024-12-07 12:00:00", as_of).replace(">= 4.0", f">= {threshold}")
+    assert_same(logs.threshold_extract(spark, odd_dir, as_of, threshold), odd_dir, sql)
+
+
 @pytest.mark.parametrize("as_of,threshold", [("2024-12-07 12:00:00", 4.0), ("2024-12-03 16:00:00", 1.0),
                                              ("2024-12-05 10:00:00", 0.0)])
 def test_threshold_extract_brute_force(spark, small_dir, as_of, threshold):

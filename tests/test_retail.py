@@ -40,6 +40,8 @@ CASES = [
     (retail.stale_products, retail.STALE_PRODUCTS_SQL),
     (retail.change_feed_churn, retail.CHANGE_FEED_CHURN_SQL),
     (retail.repeat_purchase_interval, retail.REPEAT_PURCHASE_INTERVAL_SQL),
+    (retail.sort_within_group, retail.SORT_WITHIN_GROUP_SQL),
+    (retail.order_change_cogroup, retail.ORDER_CHANGE_COGROUP_SQL),
 ]
 
 
