@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.logs import access_log_fields, process_name, syslog_fields
 from ..functions.records import iso_utc_time, quake_struct
-from ..sources.files import land, read_back, round_trip
+from ..sources.files import land, round_trip
 from ..sources.tables import read_table, spread
 from ..workspace import hadoop_fs, new_folder, write_marker
 
