@@ -178,10 +178,10 @@ WHERE last_modified >= TIMESTAMP '2025-01-01 00:00:00' AND last_modified < TIMES
 # ---------------------------------------------------------------- database exports
 
 def export_insert(spark: SparkSession, base_dir: str, url: str | None = None, table: str = "STORE_ORDERS") -> DataFrame:
-    """The landed orders inserted into a database table in parallel batches, read back."""
+    """The landed orders inserted into a keyed database table in parallel batches, read back."""
     url = url or jdbc.fresh_database_url(spark, "export")
     orders = read_table(spark, base_dir, "store_orders").select(*ORDER_COLUMNS)
-    jdbc.insert(orders, url, table, partitions=8)
+    jdbc.insert(orders, url, table, partitions=8, keys=["order_id"])
     return jdbc.read_table(spark, url, table).select(*ORDER_COLUMNS)
 
 
