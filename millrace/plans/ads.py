@@ -96,3 +96,33 @@ SELECT ad_id, log_date, pubid, advertiserid,
   CASE WHEN regexp_matches(q, '(?:^|&)COUNTRY=([^&]*)') THEN regexp_extract(q, '(?:^|&)COUNTRY=([^&]*)', 1) END AS country
 FROM h WHERE ends_with(host, '.COM')
 """
+
+
+def ad_keyword_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and click cost per percent-decoded keyword and country.
+
+    The log is counted per (ad, raw keyword, country) first, so the cost join
+    moves one row per distinct triple; keywords are decoded after that, once
+    per distinct value.  A keyword that does not decode stays as written.
+    """
+    ads = read_table(spark, base_dir, "ad_log")
+    per_ad = ads.groupBy(
+        "ad_id", query_param("url", "keyword").alias("raw_keyword"), query_param("url", "country").alias("country")
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    costs = read_table(spark, base_dir, "ad_costs").select("ad_id", "cpc")
+    joined = per_ad.join(costs, "ad_id", "left").withColumn(
+        "keyword", F.coalesce(F.try_url_decode("raw_keyword"), F.col("raw_keyword"))
+    )
+    return joined.groupBy("keyword", "country").agg(
+        F.sum("_rows").cast("bigint").alias("n_rows"),
+        F.sum(F.col("_rows") * F.col("cpc")).cast("bigint").alias("total_cost"),
+    )
+
+
+AD_KEYWORD_SPEND_SQL = f"""
+WITH p AS ({AD_LOG_PARTITION_SQL}),
+h AS (SELECT COALESCE(TRY(url_decode(p.keyword)), p.keyword) AS keyword, p.country, c.cpc
+      FROM p LEFT JOIN ad_costs c ON p.ad_id = c.ad_id)
+SELECT keyword, country, CAST(COUNT(*) AS BIGINT) AS n_rows, CAST(SUM(cpc) AS BIGINT) AS total_cost
+FROM h GROUP BY 1, 2
+"""

@@ -78,3 +78,9 @@ def test_gate_closed_gives_nothing(spark, small_dir):
 def test_summaries(spark, small_dir, odd_dir, which, job, sql):
     base = small_dir if which == "small" else odd_dir
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_ad_keyword_spend(spark, small_dir, odd_dir, which):
+    base = small_dir if which == "small" else odd_dir
+    assert_same(ads.ad_keyword_spend(spark, base), base, ads.AD_KEYWORD_SPEND_SQL)
