@@ -386,3 +386,25 @@ e AS (SELECT node, time_bucket(INTERVAL 10 MINUTE, log_ts) AS window_start FROM
 SELECT node, window_start, window_start + INTERVAL 10 MINUTE AS window_end, COUNT(*) AS n_errors
 FROM e GROUP BY 1, 2 HAVING COUNT(*) >= 3
 """
+
+
+def crawler_share_by_day(spark: SparkSession, base_dir: str, pattern: str = "%spider%") -> DataFrame:
+    """Per UTC day: requests, requests from crawler hosts (LIKE pattern) and their share.
+
+    Both counts come from one partial aggregate per day, so the crawler that
+    makes a large share of requests is counted inside each map task.
+    """
+    req = parsed_requests(spark, base_dir).where(F.col("ts").isNotNull())
+    crawler = F.col("host").like(pattern)
+    per_day = req.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count(F.when(crawler, 1)).alias("crawler_requests")
+    )
+    return per_day.withColumn("crawler_share", F.col("crawler_requests") / F.col("requests"))
+
+
+CRAWLER_SHARE_BY_DAY_SQL = f"""
+WITH a AS ({ACCESS_LOG_TABLE_SQL})
+SELECT CAST(ts AS DATE) AS day, COUNT(*) AS requests, COUNT(CASE WHEN host LIKE '%spider%' THEN 1 END) AS crawler_requests,
+       COUNT(CASE WHEN host LIKE '%spider%' THEN 1 END) / COUNT(*) AS crawler_share
+FROM a WHERE parsed AND ts IS NOT NULL GROUP BY 1
+"""

@@ -84,3 +84,9 @@ def test_summaries(spark, small_dir, odd_dir, which, job, sql):
 def test_ad_keyword_spend(spark, small_dir, odd_dir, which):
     base = small_dir if which == "small" else odd_dir
     assert_same(ads.ad_keyword_spend(spark, base), base, ads.AD_KEYWORD_SPEND_SQL)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_crawler_share_by_day(spark, small_dir, odd_dir, which):
+    base = small_dir if which == "small" else odd_dir
+    assert_same(logs.crawler_share_by_day(spark, base), base, logs.CRAWLER_SHARE_BY_DAY_SQL)
