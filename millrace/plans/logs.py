@@ -408,3 +408,27 @@ SELECT CAST(ts AS DATE) AS day, COUNT(*) AS requests, COUNT(CASE WHEN host LIKE
        COUNT(CASE WHEN host LIKE '%spider%' THEN 1 END) / COUNT(*) AS crawler_share
 FROM a WHERE parsed AND ts IS NOT NULL GROUP BY 1
 """
+
+
+def top_paths_by_status(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Per UTC day, the k most requested paths among error responses (4xx and 5xx).
+
+    Requests are counted per (day, path) with a partial aggregate; the top k
+    per day are then kept with a group limit before the shuffle.  Ties go to
+    the smaller path in binary order.
+    """
+    from ..operators.ranking import top_per_group
+
+    req = parsed_requests(spark, base_dir).where(F.col("ts").isNotNull() & (F.col("status") >= 400))
+    counts = req.groupBy(F.to_date("ts").alias("day"), "path").agg(F.count(F.lit(1)).alias("n"))
+    top = top_per_group(counts, ["day"], [F.col("n").desc(), F.col("path").asc()], k)
+    return top.select("day", "position", "path", "n")
+
+
+TOP_PATHS_BY_STATUS_SQL = f"""
+WITH a AS ({ACCESS_LOG_TABLE_SQL}),
+c AS (SELECT CAST(ts AS DATE) AS day, path, COUNT(*) AS n FROM a WHERE parsed AND ts IS NOT NULL AND status >= 400
+      GROUP BY 1, 2),
+r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY day ORDER BY n DESC, path) AS INTEGER) AS position FROM c)
+SELECT day, position, path, n FROM r WHERE position <= 5
+"""

@@ -90,3 +90,9 @@ def test_ad_keyword_spend(spark, small_dir, odd_dir, which):
 def test_crawler_share_by_day(spark, small_dir, odd_dir, which):
     base = small_dir if which == "small" else odd_dir
     assert_same(logs.crawler_share_by_day(spark, base), base, logs.CRAWLER_SHARE_BY_DAY_SQL)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_top_paths_by_status(spark, small_dir, odd_dir, which):
+    base = small_dir if which == "small" else odd_dir
+    assert_same(logs.top_paths_by_status(spark, base), base, logs.TOP_PATHS_BY_STATUS_SQL)
