@@ -104,3 +104,24 @@ def test_partition_profile_adds_up(spark, small_dir):
     prof = storage.partition_profile(spark, small_dir, n=5).collect()
     assert sum(r.rows for r in prof) == spark.read.parquet(f"{small_dir}/order_lines.parquet").count()
     assert abs(sum(r.share for r in prof) - 1) < 1e-9
+
+
+def test_nested_text_arrays_and_maps(spark):
+    from pyspark.sql.types import (ArrayType, IntegerType, MapType, StringType, StructField,
+                                   StructType)
+
+    from millrace.sources.nested_text import decode_lines, encode_lines
+
+    schema = StructType([
+        StructField("name", StringType()),
+        StructField("places", ArrayType(StringType())),
+        StructField("person", StructType([StructField("sex", StringType()), StructField("age", IntegerType())])),
+        StructField("children", MapType(StringType(), IntegerType())),
+    ])
+    # Made-up family records for the test, with empty, null and awkward values.
+    rows = [("a", ["x", "", None, "y\\z"], ("m", 40), {"k1": 2, "k\u00022": None}),
+            ("b", [], (None, None), {}),
+            (None, None, ("f", 7), None)]
+    df = spark.createDataFrame(rows, schema)
+    back = decode_lines(encode_lines(df), schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
