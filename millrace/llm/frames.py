@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.workspace import new_folder
@@ -25,19 +25,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def map_texts(
     docs: DataFrame,
     text_col: str,
-    keep: dict[str, str],
+    keep: dict[str, str | Column],
     schema: str,
     rows_of: Callable[[list[str | None]], Iterable[Iterable]],
     rows_per_call: int = 256,
 ) -> DataFrame:
     """Apply a Python function to whole texts, a few hundred at a time.
 
-    ``keep`` maps output names to input columns that pass through unchanged;
+    ``keep`` maps output names to input columns, by name or as expressions, that
+    pass through unchanged;
     ``schema`` declares the columns that ``rows_of`` returns, as one sequence
     per column with one value for each text.
     """
     picked = docs.select(
-        *[F.col(f"`{c}`").alias(name) for name, c in keep.items()],
+        *[(F.col(f"`{c}`") if isinstance(c, str) else c).alias(name) for name, c in keep.items()],
         F.col(f"`{text_col}`").cast("string").alias("text"),
     )
     out = picked.drop("text").schema
@@ -64,6 +65,6 @@ def arrow_types(schema) -> dict[str, pa.DataType]:
     plain = {
         "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "float": pa.float32(),
         "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_(),
-        "array<bigint>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()),
+        "array<bigint>": pa.list_(pa.int64()), "array<string>": pa.list_(pa.string()),
     }
     return {f.name: plain[f.dataType.simpleString()] for f in schema}

@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import packing, simhash
+from millrace.llm import (
+    decontamination, language, licenses, lines, neighbours, packing, personal_data, quality, repeats, simhash,
+)
+from millrace.llm.training import held_out
 from millrace.sources.tables import read_table
 
 
@@ -32,3 +35,61 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from three quarters of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    network = language.train(docs.where(~held_out("doc_id")))
+    return language.identify(docs, network).select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "lang_pred", "score"
+    )
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality score of every document, learned from the labels of three quarters."""
+    docs = read_table(spark, sf_dir, "documents")
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
+    labelled = docs.select("doc_id", "text").where(~held_out("doc_id")).join(labels, "doc_id")
+    return quality.score(docs, quality.train(labelled)).select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.scan_licenses(read_table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document, as counts, a digest and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents"))
+    count = lambda kind: F.regexp_count("fixed", F.lit(f"{kind}:")).cast("bigint").alias(f"n_{kind}")
+    return found.select(
+        F.col("id").alias("doc_id"), *map(count, ("email", "ip", "card", "phone")),
+        F.sha2("fixed", 256).alias("base_sha256"), "spans",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items and how much of each."""
+    docs, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contaminated(docs, items).withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth id."""
+    found = neighbours.nearest(read_table(spark, sf_dir, "embeddings"), queries="id % 50 = 0")
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words that also stand elsewhere."""
+    found = repeats.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents table with one line kept of each group of similar lines."""
+    return lines.dedupe_lines(read_table(spark, sf_dir, "documents"))
