@@ -82,13 +82,12 @@ FILTER_COMPARE_SQL = "SELECT * FROM store_orders WHERE order_id > 1000"
 def filter_boolean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders that are neither complete nor closed, and have a customer."""
     o = _orders(spark, base_dir)
-    return o.where(~((o.order_status == "COMPLETE") | (o.order_status == "CLOSED"))
-                   & o.order_customer_id.isNotNull() & (o.order_status != "CANCELED"))
+    return o.where(~((o.order_status == "COMPLETE") | (o.order_status == "CLOSED")) & o.order_customer_id.isNotNull())
 
 
 FILTER_BOOLEAN_SQL = """
 SELECT * FROM store_orders WHERE NOT (order_status = 'COMPLETE' OR order_status = 'CLOSED')
-  AND order_customer_id IS NOT NULL AND order_status <> 'CANCELED'
+  AND order_customer_id IS NOT NULL
 """
 
 
@@ -287,7 +286,7 @@ def cast_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines.select("order_item_id",
                         F.col("order_item_subtotal").cast("string").alias("subtotal_text"),
                         cents("order_item_subtotal").alias("subtotal_decimal"),
-                        F.col("order_item_subtotal").cast("string").try_cast("int").alias("subtotal_int"),
+                        F.col("order_item_subtotal").cast("string").try_cast("double").try_cast("int").alias("subtotal_int"),
                         F.col("order_item_quantity").cast("bigint").alias("quantity_long"))
 
 
@@ -692,15 +691,20 @@ COUNT_BY_VALUE_SQL = "SELECT order_item_quantity AS quantity, COUNT(*) AS count
 
 
 def sum_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Units sold per (product, quantity bucket)."""
+    """Units sold per product and size of the order line: one piece, two or three, or more."""
+    quantity = F.col("order_item_quantity")
+    bucket = F.when(quantity > 3, "4+").when(quantity > 1, "2-3").when(quantity.isNotNull(), "0-1")
     return unique_lines(_lines(spark, base_dir)).groupBy(
-        F.col("order_item_product_id").alias("product_id")).agg(
+        F.col("order_item_product_id").alias("product_id"), bucket.alias("quantity_bucket")).agg(
         F.sum("order_item_quantity").cast("bigint").alias("units"))
 
 
 SUM_BY_KEY_SQL = """
-SELECT order_item_product_id AS product_id, CAST(SUM(order_item_quantity) AS BIGINT) AS units
-FROM (SELECT DISTINCT * FROM order_lines) GROUP BY 1
+SELECT order_item_product_id AS product_id,
+  CASE WHEN order_item_quantity > 3 THEN '4+' WHEN order_item_quantity > 1 THEN '2-3'
+       WHEN order_item_quantity IS NOT NULL THEN '0-1' END AS quantity_bucket,
+  CAST(SUM(order_item_quantity) AS BIGINT) AS units
+FROM (SELECT DISTINCT * FROM order_lines) GROUP BY 1, 2
 """
 
 
@@ -873,16 +877,17 @@ FROM r JOIN products p ON r.product_id = p.product_id WHERE p.product_category_i
 def dense_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense rank of customers by volume overall and within their state."""
     v = materialize(_customer_volume(spark, base_dir).join(
-        _customers(spark, base_dir).select("customer_id", "customer_state"), "customer_id"))
+        _customers(spark, base_dir).select("customer_id", F.upper(F.trim("customer_state")).alias("customer_state")),
+        "customer_id"))
     a = rank_by_value(v, "volume", descending=True, rank="_r1", dense_rank="dense_rank")
     b = rank_by_value(a, "volume", group=["customer_state"], descending=True, rank="_r2", dense_rank="state_dense_rank")
     return b.select("customer_id", "customer_state", "volume", "dense_rank", "state_dense_rank")
 
 
 DENSE_RANK_SQL = _VOLUME_SQL + """
-SELECT v.customer_id, c.customer_state, v.volume,
+SELECT v.customer_id, UPPER(TRIM(c.customer_state)) AS customer_state, v.volume,
   CAST(DENSE_RANK() OVER (ORDER BY volume DESC) AS INTEGER) AS dense_rank,
-  CAST(DENSE_RANK() OVER (PARTITION BY c.customer_state ORDER BY volume DESC) AS INTEGER) AS state_dense_rank
+  CAST(DENSE_RANK() OVER (PARTITION BY UPPER(TRIM(c.customer_state)) ORDER BY volume DESC) AS INTEGER) AS state_dense_rank
 FROM v JOIN customers c ON v.customer_id = c.customer_id
 """
 

@@ -22,7 +22,7 @@ def text_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     land(web.select(server.alias("server"), F.col("line").alias("value")), folder, "text", partition_by=["server"])
     fs, root = hadoop_fs(spark, folder)
     paths = sorted(st.getPath().toString() for st in fs.listStatus(root) if st.isDirectory())
-    return spark.read.text(paths).select(F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(paths).select(F.col("value").alias("line"))
 
 
 TEXT_SCAN_SQL = "SELECT line FROM web_log"
@@ -56,7 +56,7 @@ def text_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     line = F.concat_ws("|", *[F.col(x).cast("string") for x in c.columns])
     folder = new_folder(spark, "categories_text")
     c.select(line.alias("value")).write.text(folder)
-    return spark.read.text(folder).select(F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(folder).select(F.col("value").alias("line"))
 
 
 TEXT_SINK_SQL = """

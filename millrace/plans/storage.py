@@ -357,11 +357,15 @@ def write_months(orders_with_month: DataFrame, folder: str) -> str:
 ORDERS_WITH_MONTH_SQL = "SELECT *, substr(order_date, 1, 7) AS order_month FROM store_orders"
 
 
-def create_month_table(spark: SparkSession, table: str, folder: str) -> None:
-    """A month-partitioned Parquet table over a folder (data kept on drop)."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+def create_month_table(spark: SparkSession, table: str, folder: str, replace: bool = True) -> None:
+    """A month-partitioned Parquet table over a folder (data kept on drop).
+
+    Without ``replace`` a table that exists is left as it is.
+    """
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
-        f"CREATE TABLE {table} (order_id BIGINT, order_date STRING, order_customer_id BIGINT, "
+        f"CREATE TABLE IF NOT EXISTS {table} (order_id BIGINT, order_date STRING, order_customer_id BIGINT, "
         f"order_status STRING, last_modified TIMESTAMP_NTZ, order_month STRING) "
         f"USING parquet PARTITIONED BY (order_month) LOCATION '{folder}'"
     )
@@ -370,9 +374,11 @@ def create_month_table(spark: SparkSession, table: str, folder: str) -> None:
 def static_partition_insert(
     spark: SparkSession, base_dir: str, month: str = "2024-06", table: str = "orders_monthly"
 ) -> DataFrame:
-    """One named month of orders written into its partition, replacing only that partition."""
-    folder = new_folder(spark, table)
-    create_month_table(spark, table, folder)
+    """One named month of orders written into its partition, replacing only that partition.
+
+    The table is created by the first month; other months stay in it.
+    """
+    create_month_table(spark, table, new_folder(spark, table), replace=False)
     read_table(spark, base_dir, "store_orders").createOrReplaceTempView("_orders_source")
     spark.sql(
         f"INSERT OVERWRITE TABLE {table} PARTITION (order_month = '{month}') "

@@ -101,8 +101,10 @@ def incremental_append_run(
     """Append source rows whose check column exceeds the last value; return (rows, new mark).
 
     Without ``last_value`` the mark is read from what the target holds.  The
-    run is published atomically under a label derived from the mark, so a
-    rerun after a stop neither duplicates nor loses rows.
+    run is published atomically under a label derived from the mark.  A rerun
+    from a mark that was already used appends nothing and returns what that run
+    appended and its mark, so rows that the source gained since come with the
+    next run.
     """
     spark = source.sparkSession
     if last_value is None:
@@ -112,8 +114,9 @@ def incremental_append_run(
     new_mark = new_rows.agg(F.max(check_column)).collect()[0][0]
     if new_mark is None:
         return new_rows, last_value
-    publish_batch(new_rows, target, f"after-{last_value}")
-    return new_rows, new_mark
+    batch = publish_batch(new_rows.where(F.col(check_column) <= F.lit(new_mark)), target, f"after-{last_value}")
+    appended = spark.read.schema(source.schema).parquet(batch)
+    return appended, appended.agg(F.max(check_column)).collect()[0][0]
 
 
 def incremental_append(spark: SparkSession, base_dir: str, last_value=None) -> DataFrame:

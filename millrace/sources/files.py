@@ -106,4 +106,4 @@ def write_text_lines(df: DataFrame, column: str, folder: str, codec: str | None
 
 def read_text_lines(spark: SparkSession, folder: str, column: str = "value") -> DataFrame:
     """Lines of the text files in a folder (compressed files are decoded by suffix)."""
-    return spark.read.text(folder).withColumnRenamed("value", column)
+    return spark.read.option("lineSep", "\n").text(folder).withColumnRenamed("value", column)

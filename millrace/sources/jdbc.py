@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     ByteType,
@@ -62,7 +63,11 @@ def quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def sql_type(dtype: DataType, string_type: str = "VARCHAR(32672)") -> str:
+MAX_VARCHAR = 32672
+VARCHAR = f"VARCHAR({MAX_VARCHAR})"
+
+
+def sql_type(dtype: DataType, string_type: str = VARCHAR) -> str:
     """The column type used when creating a table for a Spark type."""
     if isinstance(dtype, StringType):
         return string_type
@@ -186,10 +191,24 @@ def stage(df: DataFrame, url: str, partitions: int | None = None, batch_size: in
     return name
 
 
+def column_types(df: DataFrame) -> dict[str, str]:
+    """The column type for each column; texts longer than VARCHAR allows get CLOB."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    longest = df.agg(*[F.max(F.length(quoted(c))).alias(c) for c in texts]).first() if texts else {}
+    return {
+        f.name: sql_type(f.dataType, "CLOB" if f.name in texts and (longest[f.name] or 0) > MAX_VARCHAR else VARCHAR)
+        for f in df.schema.fields
+    }
+
+
+def quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
 def create_table_if_missing(
-    spark: SparkSession, url: str, table: str, df: DataFrame, keys: Iterable[str] = ()
+    spark: SparkSession, url: str, table: str, types: dict[str, str], keys: Iterable[str] = ()
 ) -> None:
-    cols = ", ".join(f"{quote(f.name)} {sql_type(f.dataType)}" for f in df.schema.fields)
+    cols = ", ".join(f"{quote(name)} {kind}" for name, kind in types.items())
     keys = list(keys)
     pk = f", PRIMARY KEY ({', '.join(quote(k) for k in keys)})" if keys else ""
     with Connection(spark, url) as c:
@@ -197,10 +216,8 @@ def create_table_if_missing(
             c.execute(f"CREATE TABLE {table} ({cols}{pk})")
 
 
-def _casted(df: DataFrame, alias: str) -> dict[str, str]:
-    return {
-        f.name: f"CAST({alias}.{quote(f.name)} AS {sql_type(f.dataType)})" for f in df.schema.fields
-    }
+def _casted(types: dict[str, str], alias: str) -> dict[str, str]:
+    return {name: f"CAST({alias}.{quote(name)} AS {kind})" for name, kind in types.items()}
 
 
 def insert(
@@ -209,10 +226,11 @@ def insert(
 ) -> str:
     """Append rows to a table (created if missing): parallel staging, then one INSERT."""
     spark = df.sparkSession
-    create_table_if_missing(spark, url, table, df, keys)
+    types = column_types(df)
+    create_table_if_missing(spark, url, table, types, keys)
     staged = stage(df, url, partitions, batch_size)
     cols = ", ".join(quote(c) for c in df.columns)
-    vals = ", ".join(_casted(df, "s").values())
+    vals = ", ".join(_casted(types, "s").values())
     with Connection(spark, url) as c:
         try:
             c.execute(f"INSERT INTO {table} ({cols}) SELECT {vals} FROM {staged} s")
@@ -232,9 +250,10 @@ def merge(
     it again with the same rows leaves the same table.
     """
     spark = df.sparkSession
-    create_table_if_missing(spark, url, table, df, keys)
+    types = column_types(df)
+    create_table_if_missing(spark, url, table, types, keys)
     staged = stage(df, url, partitions, batch_size)
-    cast = _casted(df, "s")
+    cast = _casted(types, "s")
     on = " AND ".join(f"t.{quote(k)} = s.{quote(k)}" for k in keys)
     sets = ", ".join(f"{quote(c)} = {cast[c]}" for c in df.columns if c not in keys)
     sql = f"MERGE INTO {table} t USING {staged} s ON {on} WHEN MATCHED THEN UPDATE SET {sets}"
