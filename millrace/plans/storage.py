@@ -438,33 +438,24 @@ def convert_json_to_parquet(
     return read_back(spark, target, schema)
 
 
-PERSON_SCHEMA = (
-    "first_name string, middle_name string, last_name string, "
-    "education array<struct<institute: string, course: string, "
-    "subject: array<struct<id: bigint, name: string>>>>, skills array<string>"
+CUSTOMER_DOCUMENT_SCHEMA = (
+    "customer_id bigint, state string, "
+    "orders array<struct<order_id: bigint, status: string, lines: array<struct<product_id: bigint, quantity: int>>>>"
 )
+#: Customer documents run over several lines and end with an empty one.
+DOCUMENT_END = "\n\n"
 
 
-def flatten_person_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Multi-line person documents flattened to one row per person, course and subject.
+def flatten_customer_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested customer documents flattened to one row per customer, order and line.
 
-    Each file holds one JSON value (a document or an array of them); keys may
-    be unquoted.  People without education or subjects keep one row with nulls.
+    Keys may be unquoted.  Customers without orders and orders without lines keep
+    one row with nulls.  Files are split between documents, so they may be large.
     """
     docs = (
-        spark.read.schema(PERSON_SCHEMA).option("multiLine", True)
-        .option("allowUnquotedFieldNames", True).option("recursiveFileLookup", True).json(folder)
-    )
-    courses = docs.select(
-        "first_name", "middle_name", "last_name", F.explode_outer("education").alias("e"),
-        F.array_join(F.coalesce(F.col("skills"), F.array()), ",").alias("skills"),
-    )
-    subjects = courses.select(
-        "first_name", "middle_name", "last_name", "skills",
-        F.col("e.institute").alias("institute"), F.col("e.course").alias("course"),
-        F.explode_outer("e.subject").alias("s"),
-    )
-    return subjects.select(
-        "first_name", "middle_name", "last_name", "institute", "course",
-        F.col("s.id").alias("subject_id"), F.col("s.name").alias("subject_name"), "skills",
+        spark.read.schema(CUSTOMER_DOCUMENT_SCHEMA).option("lineSep", DOCUMENT_END)
+        .option("allowUnquotedFieldNames", True).json(folder)
     )
+    orders = docs.select("customer_id", "state", F.explode_outer("orders").alias("o"))
+    lines = orders.select("customer_id", "state", "o.order_id", "o.status", F.explode_outer("o.lines").alias("l"))
+    return lines.select("customer_id", "state", "order_id", "status", "l.product_id", "l.quantity")

@@ -1,5 +1,4 @@
-"""Operator semantics on small inputs built here, including the worked examples
-these operations are usually taught with (keys by word length, fixed prices)."""
+"""Operator semantics on a few parcels, shelves and returns of a shop, worked by hand."""
 
 from pyspark.sql import functions as F
 
@@ -7,86 +6,60 @@ from millrace.operators.ranking import attach_positions, rank_by_value, top_per_
 from millrace.operators.relational import cogroup_lists, multiset_difference, subtract_rows
 
 
-def _by_length(spark, words):
-    return spark.createDataFrame([(len(w), w) for w in words], "k int, v string")
+def _parcels(spark):
+    return spark.createDataFrame([(11, "north", 3), (12, "north", 8), (13, "harbour", 2), (14, None, 5)],
+                                 "parcel int, depot string, kilos int")
 
 
-def test_join_counts_keyed_by_length(spark):
-    left = _by_length(spark, ["dog", "salmon", "salmon", "rat", "elephant"])
-    right = _by_length(spark, ["dog", "cat", "gnu", "salmon", "rabbit", "turkey", "wolf", "bear", "bee"])
-    r = right.withColumnRenamed("v", "w")
-    assert left.join(r, "k").count() == 14
-    assert left.join(r, "k", "left").count() == 15
-    assert left.join(r, "k", "right").count() == 16
+def _vans(spark):
+    return spark.createDataFrame([("north", "V1"), ("north", "V2"), ("airport", "V3"), (None, "V4")], "depot string, van string")
 
 
-def test_full_join_counts(spark):
-    a = spark.createDataFrame([("cat", 2), ("cat", 5), ("book", 4), ("cat", 12)], "k string, a int")
-    b = spark.createDataFrame([("cat", 2), ("cup", 5), ("mouse", 4), ("cat", 12)], "k string, b int")
-    assert a.join(b, "k", "full").count() == 9
+def test_joins_pair_each_parcel_with_each_van_of_its_depot(spark):
+    parcels, vans = _parcels(spark), _vans(spark)
+    counts = {how: parcels.join(vans, "depot", how).count() for how in ("inner", "left", "right", "full", "left_anti")}
+    assert counts == {"inner": 4, "left": 6, "right": 6, "full": 8, "left_anti": 2}
 
 
-def test_subtract_by_key_and_by_row(spark):
-    a = _by_length(spark, ["dog", "tiger", "lion", "cat", "spider", "eagle"])
-    b = _by_length(spark, ["ant", "falcon", "squid"])
-    by_key = a.join(b.select("k"), "k", "left_anti")
-    assert [r.v for r in by_key.collect()] == ["lion"]
-    assert subtract_rows(a, b).count() == 6
+def test_subtracting_rows_keeps_repeats_and_matches_nulls(spark):
+    shelf = spark.createDataFrame([("mug", 4), ("mug", 4), ("jug", None), ("pan", 1)], "item string, row int")
+    sold = spark.createDataFrame([("jug", None), ("pan", 2)], "item string, row int")
+    assert sorted((r.item, r.row) for r in subtract_rows(shelf, sold).collect()) == [("mug", 4), ("mug", 4), ("pan", 1)]
+    assert shelf.subtract(sold).count() == 2
 
 
-def test_subtract_keeps_copies_unlike_except(spark):
-    a = spark.createDataFrame([(1,), (1,), (2,), (2,)], "x int")
-    b = spark.createDataFrame([(2,)], "x int")
-    assert sorted(r.x for r in subtract_rows(a, b).collect()) == [1, 1]
-    assert sorted(r.x for r in a.subtract(b).collect()) == [1]
-    assert sorted(r.x for r in a.exceptAll(b).collect()) == [1, 1, 2]
+def test_cogrouped_returns_and_refunds(spark):
+    returns = spark.createDataFrame([(501, "scratched"), (502, "late"), (502, "wrong size")], "order_id int, note string")
+    refunds = spark.createDataFrame([(502, "card"), (503, "voucher")], "order_id int, note string")
+    rows = cogroup_lists(returns, refunds, "order_id", "note", "note", "reasons", "ways", ["note"]).collect()
+    assert {r.order_id: (sorted(r.reasons), list(r.ways)) for r in rows} == {
+        501: (["scratched"], []), 502: (["late", "wrong size"], ["card"]), 503: ([], ["voucher"])}
 
 
-def test_cogroup_lists(spark):
-    a = spark.createDataFrame([(1, "apple"), (2, "banana"), (3, "orange"), (4, "kiwi")], "k int, v string")
-    b = spark.createDataFrame([(5, "computer"), (1, "laptop"), (1, "desktop"), (4, "iPad")], "k int, v string")
-    got = {r.k: (r.left, r.right) for r in cogroup_lists(a, b, "k", "v", "v", "left", "right", ["v"]).collect()}
-    assert len(got) == 5
-    assert got[1] == (["apple"], ["desktop", "laptop"])
-    assert got[2][1] == [] and got[3][1] == [] and got[5][0] == []
+def test_counts_sums_means_and_sets_by_depot(spark):
+    rows = _parcels(spark).groupBy("depot").agg(
+        F.count("*").alias("n"), F.sum("kilos").alias("total"), F.avg("kilos").alias("mean"),
+        F.sort_array(F.collect_set("parcel")).alias("parcels")).collect()
+    assert {r.depot: (r.n, r.total, r.mean, r.parcels) for r in rows} == {
+        "north": (2, 11, 5.5, [11, 12]), "harbour": (1, 2, 2.0, [13]), None: (1, 5, 5.0, [14])}
 
 
-def test_count_collect_sum_avg_by_key(spark):
-    df = spark.createDataFrame([("foo", "A"), ("foo", "A"), ("foo", "A"), ("foo", "A"), ("foo", "B"),
-                                ("bar", "C"), ("bar", "D"), ("bar", "D")], "k string, v string")
-    counts = {r.k: r["count"] for r in df.groupBy("k").count().collect()}
-    assert counts == {"foo": 5, "bar": 3}
-    sets = {r.k: r.s for r in df.groupBy("k").agg(F.sort_array(F.collect_set("v")).alias("s")).collect()}
-    assert sets == {"foo": ["A", "B"], "bar": ["C", "D"]}
-    nums = spark.createDataFrame([("foo", 1), ("foo", 1), ("foo", 1), ("foo", 1), ("foo", 2), ("foo", 2),
-                                  ("bar", 3), ("bar", 4), ("bar", 4)], "k string, n int")
-    sums = {r.k: r.s for r in nums.groupBy("k").agg(F.sum("n").alias("s")).collect()}
-    assert sums == {"foo": 8, "bar": 11}
-    marks = spark.createDataFrame([("a", 88), ("a", 95), ("a", 91), ("b", 93), ("b", 95), ("b", 98)], "k string, n int")
-    avgs = {r.k: round(r.m, 3) for r in marks.groupBy("k").agg(F.avg("n").alias("m")).collect()}
-    assert avgs == {"a": 91.333, "b": 95.333}
+def test_stops_are_joined_in_route_order(spark):
+    stops = spark.createDataFrame([("V1", 3, "quay"), ("V1", 1, "mill"), ("V2", 2, "fair"), ("V1", 2, "park")], "van string, nth int, stop string")
+    route = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("nth", "stop"))), lambda s: s["stop"]), ">")
+    assert dict(stops.groupBy("van").agg(route).collect()) == {"V1": "mill>park>quay", "V2": "fair"}
 
 
-def test_concat_by_key_in_order(spark):
-    words = ["dog", "tiger", "lion", "cat", "panther", "eagle"]
-    df = spark.createDataFrame([(i, len(w), w) for i, w in enumerate(words)], "i int, k int, w string")
-    got = df.groupBy("k").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("i", "w"))),
-                                                      lambda s: s["w"]), "").alias("c"))
-    assert sorted(r.c for r in got.collect()) == sorted(["dogcat", "lion", "tigereagle", "panther"])
+def test_the_heaviest_parcel_of_each_depot_adds_up(spark):
+    heaviest = _parcels(spark).groupBy("depot").agg(F.greatest(F.lit(4), F.max("kilos")).alias("kilos"))
+    assert heaviest.agg(F.sum("kilos")).first()[0] == 17
 
 
-def test_two_level_seeded_aggregate(spark):
-    df = spark.createDataFrame([(0, 1), (0, 2), (0, 3), (1, 4), (1, 5), (1, 6)], "b int, x int")
-    per = df.groupBy("b").agg(F.greatest(F.lit(5), F.max("x")).alias("m"))
-    assert per.agg((F.lit(5) + F.sum("m")).alias("t")).collect()[0].t == 16
-
-
-def test_rank_and_dense_rank_of_six_prices(spark):
-    prices = [0.48, 0.49, 1.23, 1.25, 1.25, 9999.99]
-    df = spark.createDataFrame([(i, p) for i, p in enumerate(prices)], "id int, price double")
-    got = sorted((r.price, r.rank, r.dense_rank) for r in rank_by_value(df, "price", ranges=3).collect())
-    assert [g[1] for g in got] == [1, 2, 3, 4, 4, 6]
-    assert [g[2] for g in got] == [1, 2, 3, 4, 4, 5]
+def test_ties_share_ranks(spark):
+    weights = [(1, 7.5), (2, 2.0), (3, 7.5), (4, 12.0), (5, 2.0), (6, 2.0), (7, 30.25)]
+    rows = rank_by_value(spark.createDataFrame(weights, "id int, kilos double"), "kilos", ranges=3).collect()
+    assert {r.id: (r.rank, r.dense_rank) for r in rows} == {
+        2: (1, 1), 5: (1, 1), 6: (1, 1), 1: (4, 2), 3: (4, 2), 4: (6, 3), 7: (7, 4)}
 
 
 def test_rank_within_groups_with_nulls_and_hot_values(spark):
@@ -110,20 +83,18 @@ def test_positions_are_a_total_order(spark):
     assert [(r.a, r.b) for r in ordered] == sorted(((r.a, r.b) for r in placed), key=lambda t: (-t[0], t[1]))
 
 
-def test_top_k_and_top_per_group(spark):
-    df = spark.createDataFrame([(x,) for x in [10, 1, 2, 9, 3, 4, 5, 6, 7]], "x int")
-    assert [r.x for r in df.orderBy("x").limit(6).collect()] == [1, 2, 3, 4, 5, 6]
-    assert [r.x for r in df.orderBy(F.col("x").desc()).limit(6).collect()] == [10, 9, 7, 6, 5, 4]
-    g = spark.createDataFrame([("a", 3), ("a", 3), ("a", 2), ("a", 1), ("b", 5)], "g string, v int")
-    dense = top_per_group(g, ["g"], [F.col("v").desc()], 2, dense=True).collect()
-    assert sorted((r.g, r.v) for r in dense) == [("a", 2), ("a", 3), ("a", 3), ("b", 5)]
+def test_lightest_parcels_and_top_two_weights_of_each_depot(spark):
+    assert [r.parcel for r in _parcels(spark).orderBy("kilos").limit(2).collect()] == [13, 11]
+    assert [r.parcel for r in _parcels(spark).orderBy(F.desc("kilos")).limit(2).collect()] == [12, 14]
+    scans = spark.createDataFrame([("north", 8), ("north", 8), ("north", 6), ("north", 3), ("harbour", 2)], "depot string, kilos int")
+    top = top_per_group(scans, ["depot"], [F.col("kilos").desc()], 2, dense=True).collect()
+    assert sorted((r.depot, r.kilos) for r in top) == [("harbour", 2), ("north", 6), ("north", 8), ("north", 8)]
 
 
-def test_intersect_and_multiset_difference(spark):
-    a = spark.range(1, 21).toDF("x")
-    b = spark.range(10, 31).toDF("x")
-    assert sorted(r.x for r in a.intersect(b).collect()) == list(range(10, 21))
-    s = spark.createDataFrame([(1,), (1,), (2,), (None,)], "x int")
-    t = spark.createDataFrame([(1,), (3,), (None,), (None,)], "x int")
-    got = sorted((r.side, r.x if r.x is not None else -1, r.n) for r in multiset_difference(s, t, ["x"]).collect())
-    assert got == [("source_only", 1, 1), ("source_only", 2, 1), ("target_only", -1, 1), ("target_only", 3, 1)]
+def test_shared_orders_and_differing_counts(spark):
+    assert sorted(r[0] for r in spark.range(700, 706).intersect(spark.range(703, 712)).collect()) == [703, 704, 705]
+    booked = spark.createDataFrame([("mug",), ("mug",), ("pan",), (None,)], "item string")
+    packed = spark.createDataFrame([("mug",), ("lid",), (None,), (None,)], "item string")
+    rows = multiset_difference(booked, packed, ["item"]).collect()
+    assert {(r.side, r.item, r.n) for r in rows} == {
+        ("source_only", "mug", 1), ("source_only", "pan", 1), ("target_only", None, 1), ("target_only", "lid", 1)}
