@@ -22,6 +22,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_row(docs: DataFrame) -> Column:
+    """A key for each row of a table in Parquet files: its file and its place there.
+
+    It is the same at each reading.  ``monotonically_increasing_id`` is not: it follows
+    how files are split among tasks, and that changes when executors come or go.
+    """
+    source = docs.metadataColumn("_metadata")
+    return F.struct(F.xxhash64(source["file_path"]).alias("file"), source["row_index"].alias("place"))
+
+
 def map_texts(
     docs: DataFrame,
     text_col: str,

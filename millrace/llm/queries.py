@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from millrace.llm import (
     decontamination, language, licenses, lines, neighbours, packing, personal_data, quality, repeats, simhash,
 )
+from millrace.llm.frames import file_row
 from millrace.llm.training import held_out
 from millrace.sources.tables import read_table
 
@@ -92,4 +93,5 @@ def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents table with one line kept of each group of similar lines."""
-    return lines.dedupe_lines(read_table(spark, sf_dir, "documents"))
+    docs = read_table(spark, sf_dir, "documents")
+    return lines.dedupe_lines(docs, row_key=file_row(docs))
