@@ -248,7 +248,7 @@ def gated_log_etl(
     if sys_log.limit(minimum).count() < minimum:
         return spark.createDataFrame([], parsed.schema)
     url = url or jdbc.fresh_database_url(spark, "logs")
-    jdbc.insert(parsed, url, "SYSLOG_EVENTS", partitions=8)
+    jdbc.insert(parsed, url, "SYSLOG_EVENTS", partitions=8, replace=True)
     imported = jdbc.read(spark, url, "SYSLOG_EVENTS", "line_no", 4).select(*SYSLOG_EVENT_COLUMNS)
     warehouse = land_in_catalog(spark, imported, database, table, "overwrite")
     land(warehouse, new_folder(spark, "syslog_by_node"), partition_by=["node"])
@@ -275,7 +275,8 @@ def fanout_export(
     """Parsed web requests split by host pattern, each route exported to its own table.
 
     The parsed rows are cached once and the route exports run as concurrent
-    Spark jobs.  A request matching several patterns goes to each of them.
+    Spark jobs.  A request matching several patterns goes to each of them.  Each
+    run replaces what the tables held.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -288,7 +289,8 @@ def fanout_export(
     try:
         def export(item):
             name, pattern = item
-            jdbc.insert(requests.where(F.col("host").like(pattern)), url, f"ROUTE_{name.upper()}", partitions=4)
+            matching = requests.where(F.col("host").like(pattern))
+            jdbc.insert(matching, url, f"ROUTE_{name.upper()}", partitions=4, replace=True)
             return name
 
         with ThreadPoolExecutor(max_workers=parallel) as pool:

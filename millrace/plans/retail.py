@@ -892,8 +892,11 @@ SELECT product_id, product_name FROM products p WHERE NOT EXISTS (
 
 
 def change_feed_churn(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per order in the change feed: changes, distinct statuses, first and last change time."""
-    changes = read_table(spark, base_dir, "order_changes")
+    """Per order in the change feed: changes, distinct statuses, first and last change time.
+
+    A change that was delivered more than once counts once.
+    """
+    changes = read_table(spark, base_dir, "order_changes").distinct()
     return changes.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_changes"),
         F.count_distinct("order_status").alias("n_statuses"),
@@ -905,7 +908,7 @@ def change_feed_churn(spark: SparkSession, base_dir: str) -> DataFrame:
 CHANGE_FEED_CHURN_SQL = """
 SELECT order_id, COUNT(*) AS n_changes, COUNT(DISTINCT order_status) AS n_statuses,
        MIN(last_modified) AS first_change, MAX(last_modified) AS last_change
-FROM order_changes GROUP BY 1
+FROM (SELECT DISTINCT * FROM order_changes) GROUP BY 1
 """
 
 

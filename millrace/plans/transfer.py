@@ -184,7 +184,7 @@ def export_insert(spark: SparkSession, base_dir: str, url: str | None = None, ta
     """The landed orders inserted into a keyed database table in parallel batches, read back."""
     url = url or jdbc.fresh_database_url(spark, "export")
     orders = read_table(spark, base_dir, "store_orders").select(*ORDER_COLUMNS)
-    jdbc.insert(orders, url, table, partitions=8, keys=["order_id"])
+    jdbc.insert(orders, url, table, partitions=8, keys=["order_id"], replace=True)
     return jdbc.read_table(spark, url, table).select(*ORDER_COLUMNS)
 
 
@@ -218,12 +218,14 @@ def replace_folder(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "
 
 
 def import_tables(
-    spark: SparkSession, url: str, target: str, tables: list[str] | None = None, parallel: int = 4
+    spark: SparkSession, url: str, target: str, tables: list[str] | None = None, parallel: int = 4,
+    partitions: int = 4,
 ) -> DataFrame:
     """Copy database tables to Parquet folders ``target/<table>``, replacing them.
 
-    Imports run as concurrent Spark jobs.  Each folder is read back and its
-    row count returned, one row per table.
+    Imports run as concurrent Spark jobs, each reading its table in parallel
+    ranges.  Each folder is read back and its row count returned, one row per
+    table; a count other than the database's raises an error.
     """
     available = {t.lower(): t for t in jdbc.list_tables(spark, url)}
     wanted = [t.lower() for t in (tables or sorted(available))]
@@ -232,11 +234,16 @@ def import_tables(
         raise ValueError(f"tables not in the database: {missing}")
 
     def copy(name: str):
-        df = jdbc.read(spark, url, available[name])
+        df = jdbc.read_table(spark, url, available[name], partitions)
         df = df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
         folder = f"{target.rstrip('/')}/{name}"
         replace_folder(spark, df, folder)
-        return name, read_back(spark, folder, df.schema).count()
+        landed = read_back(spark, folder, df.schema).count()
+        with jdbc.Connection(spark, url) as c:
+            held = c.query_one(f"SELECT COUNT(*) FROM {available[name]}")[0]
+        if landed != held:
+            raise RuntimeError(f"{name}: {landed} rows landed, but the database holds {held}")
+        return name, landed
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         results = list(pool.map(copy, wanted))
@@ -253,9 +260,14 @@ def import_split(
     return read_back(spark, target, df.schema)
 
 
-def import_where(spark: SparkSession, url: str, table: str, predicate: str, target: str) -> DataFrame:
-    """Land only the rows matching a SQL predicate; the filter is pushed to the database."""
-    df = jdbc.read(spark, url, table).where(predicate)
+def import_where(
+    spark: SparkSession, url: str, table: str, predicate: str, target: str, partitions: int = 4
+) -> DataFrame:
+    """Land only the rows matching a SQL predicate, read in parallel ranges.
+
+    The filter is pushed to the database.
+    """
+    df = jdbc.read_table(spark, url, table, partitions).where(predicate)
     replace_folder(spark, df, target)
     return read_back(spark, target, df.schema)
 

@@ -84,6 +84,10 @@ def sql_type(dtype: DataType, string_type: str = VARCHAR) -> str:
     raise TypeError(f"no column type for {dtype}")
 
 
+# JDBC's codes of TINYINT, BIGINT, INTEGER and SMALLINT.
+WHOLE_NUMBERS = (-6, -5, 4, 5)
+
+
 class Connection:
     """A JDBC connection on the Spark driver, for DDL, MERGE and metadata."""
 
@@ -103,6 +107,19 @@ class Connection:
         finally:
             st.close()
 
+    def execute_together(self, statements: Iterable[str]) -> None:
+        """Run statements in one transaction: all take effect, or none."""
+        self._conn.setAutoCommit(False)
+        try:
+            for sql in statements:
+                self.execute(sql)
+            self._conn.commit()
+        except Exception:
+            self._conn.rollback()
+            raise
+        finally:
+            self._conn.setAutoCommit(True)
+
     def query_one(self, sql: str) -> list:
         st = self._conn.createStatement()
         try:
@@ -127,6 +144,14 @@ class Connection:
             names.append(rs.getString("TABLE_NAME"))
         return sorted(names)
 
+    def whole_number_column(self, table: str) -> str | None:
+        """The first column of a table that holds whole numbers, or None."""
+        rs = self._conn.getMetaData().getColumns(None, None, table, "%")
+        while rs.next():
+            if rs.getString("TABLE_NAME") == table and rs.getInt("DATA_TYPE") in WHOLE_NUMBERS:
+                return rs.getString("COLUMN_NAME")
+        return None
+
     def close(self) -> None:
         self._conn.close()
 
@@ -222,9 +247,13 @@ def _casted(types: dict[str, str], alias: str) -> dict[str, str]:
 
 def insert(
     df: DataFrame, url: str, table: str, partitions: int | None = None, batch_size: int = 1000,
-    keys: Iterable[str] = (),
+    keys: Iterable[str] = (), replace: bool = False,
 ) -> str:
-    """Append rows to a table (created if missing): parallel staging, then one INSERT."""
+    """Add rows to a table (created if missing): parallel staging, then one INSERT.
+
+    With ``replace`` the table's old rows are deleted in the same transaction, so
+    a job can run again and readers see either its old or its new result.
+    """
     spark = df.sparkSession
     types = column_types(df)
     create_table_if_missing(spark, url, table, types, keys)
@@ -233,7 +262,8 @@ def insert(
     vals = ", ".join(_casted(types, "s").values())
     with Connection(spark, url) as c:
         try:
-            c.execute(f"INSERT INTO {table} ({cols}) SELECT {vals} FROM {staged} s")
+            old = [f"DELETE FROM {table}"] if replace else []
+            c.execute_together([*old, f"INSERT INTO {table} ({cols}) SELECT {vals} FROM {staged} s"])
         finally:
             c.execute(f"DROP TABLE {staged}")
     return table
@@ -268,5 +298,8 @@ def merge(
     return table
 
 
-def read_table(spark: SparkSession, url: str, table: str) -> DataFrame:
-    return read(spark, url, table)
+def read_table(spark: SparkSession, url: str, table: str, partitions: int = 4) -> DataFrame:
+    """A whole table, read in parallel ranges of its first whole-number column if it has one."""
+    with Connection(spark, url) as c:
+        column = c.whole_number_column(table)
+    return read(spark, url, table, column, partitions)

@@ -2,6 +2,8 @@
 
 import pytest
 
+from millrace.plans.logs import fanout_export, gated_log_etl
+from millrace.plans.transfer import export_insert, import_tables
 from millrace.sources import jdbc
 
 
@@ -35,3 +37,31 @@ def test_merge_updates_and_inserts(spark, url):
     jdbc.merge(delta, url, "M", ["k"])
     assert sorted(tuple(r) for r in jdbc.read_table(spark, url, "M").collect()) == [(1, "a"), (2, None), (3, "c")]
     assert "M" in [t.upper() for t in jdbc.list_tables(spark, url)]
+
+
+def test_database_jobs_can_run_again_on_a_configured_database(spark, small_dir, tmp_path):
+    spark.conf.set(jdbc.URL_SETTING, f"jdbc:derby:memory:again_{tmp_path.name};create=true")
+    try:
+        for job in (export_insert, fanout_export, gated_log_etl):
+            first, again = (sorted(map(str, job(spark, small_dir).collect())) for _ in range(2))
+            assert first == again and first
+    finally:
+        spark.conf.unset(jdbc.URL_SETTING)
+
+
+def test_a_failed_replacement_keeps_the_old_rows(spark, tmp_path):
+    url = f"jdbc:derby:memory:keep_{tmp_path.name};create=true"
+    jdbc.insert(spark.range(5), url, "NUMBERS", keys=["id"], replace=True)
+    with pytest.raises(Exception):
+        jdbc.insert(spark.range(3).union(spark.range(3)), url, "NUMBERS", keys=["id"], replace=True)
+    assert jdbc.read_table(spark, url, "NUMBERS").count() == 5
+
+
+def test_whole_tables_are_read_in_ranges_and_counted(spark, tmp_path, monkeypatch):
+    url = f"jdbc:derby:memory:ranges_{tmp_path.name};create=true"
+    jdbc.insert(spark.range(100).selectExpr("string(id) AS name", "id"), url, "ITEMS")
+    assert jdbc.read_table(spark, url, "ITEMS", 4).rdd.getNumPartitions() == 4
+    assert import_tables(spark, url, str(tmp_path)).collect() == [("items", 100)]
+    monkeypatch.setattr(jdbc, "read_table", lambda *args: jdbc.read(spark, url, "ITEMS").where("id > 3"))
+    with pytest.raises(RuntimeError, match="96 rows landed"):
+        import_tables(spark, url, str(tmp_path))
