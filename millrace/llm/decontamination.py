@@ -18,52 +18,58 @@ UNITS = frozenset(
 )
 _NUMBER = re.compile(r"[$€£]?[0-9][0-9.,:/%-]*[a-z]{0,3}")
 _EDGES = re.compile(r"^\W+|\W+$")
-NUMBER, NAME, UNIT = (np.uint64(xxhash.xxh64_intdigest(kind)) for kind in ("<number>", "<name>", "<unit>"))
+NUMBER, NAME, UNIT = 1, 2, 3
+#: What stands for a word of each kind in templates; plain words stand for themselves.
+_PLACEHOLDERS = np.array([0, *(xxhash.xxh64_intdigest(kind) for kind in ("<number>", "<name>", "<unit>"))], np.uint64)
+_KIND = np.uint64(3)
 _FILTER_BITS = 22
 
 
 class _Words(dict):
-    """The canonical hash of each word: typed placeholders, or the word in lower case; 0 if none."""
+    """The hash of each word in lower case, with its kind in the last two bits; 0 if none."""
 
     def __missing__(self, word: str) -> int:
         if len(self) > 500_000:
             self.clear()
         core = word if word.isalpha() else _EDGES.sub("", word)
-        if not core:
-            found = 0
-        elif not core.isalpha() and _NUMBER.fullmatch(core):
-            found = NUMBER
+        if not core.isalpha() and _NUMBER.fullmatch(core):
+            kind = NUMBER
         elif core in UNITS:
-            found = UNIT
-        elif core[0].isupper() and core[1:].islower():
-            found = NAME
+            kind = UNIT
+        elif core[:1].isupper() and core[1:].islower():
+            kind = NAME
         else:
-            found = xxhash.xxh64_intdigest(core.lower().encode("utf-8", "surrogatepass"))
+            kind = 0
+        found = xxhash.xxh64_intdigest(core.lower().encode("utf-8", "surrogatepass")) & ~3 | kind if core else 0
         self[word] = found
         return found
 
 
-def windows(text: str, canonical: dict, widths: tuple[int, ...]) -> tuple[list[str], list[tuple[int, np.ndarray, np.ndarray]]]:
-    """The words of a text and, for each width, where windows start and their hashes.
+def windows(text: str, canonical: dict, widths: tuple[int, ...]) -> tuple[list[str], list[tuple[int, int, np.ndarray, np.ndarray]]]:
+    """The words of a text and, for each width and form, where windows start and their hashes.
 
-    Windows in which over half the words are placeholders say too little and are left out.
+    Form 0 has all windows of the plain words, form 1 those with placeholders.  Of these,
+    windows in which over half the words are placeholders say too little and are left out.
     """
     words = text.split()
     hashed = np.fromiter(map(canonical.__getitem__, words), np.uint64, len(words))
     if not hashed.all():
         words = [w for w, h in zip(words, hashed) if h]
         hashed = hashed[hashed != 0]
-    open_slots = np.concatenate([[0], np.cumsum((hashed == NUMBER) | (hashed == NAME) | (hashed == UNIT))])
-    found, rolled = [], hashed
+    kinds = (hashed & _KIND).astype(np.int64)
+    plain = hashed & ~_KIND
+    open_slots = np.concatenate([[0], np.cumsum(kinds != 0)])
+    forms = np.stack([plain, np.where(kinds == 0, plain, _PLACEHOLDERS[kinds])])
+    found, rolled = [], forms
     for width in range(1, max(widths, default=0) + 1):
         if width > len(hashed):
             break
         if width > 1:
-            rolled = rolled[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashed[width - 1 :]
+            rolled = rolled[:, :-1] * np.uint64(0x9E3779B97F4A7C15) + forms[:, width - 1 :]
             rolled = rolled ^ (rolled >> np.uint64(31))
         if width in widths:
             at = np.nonzero((open_slots[width:] - open_slots[:-width]) * 2 <= width)[0]
-            found.append((width, at, rolled[at]))
+            found += [(width, 0, np.arange(rolled.shape[1]), rolled[0]), (width, 1, at, rolled[1, at])]
     return words, found
 
 
@@ -72,22 +78,24 @@ def _hits(docs: DataFrame, id_col: str, text_col: str, widths: tuple[int, ...],
     canonical = _Words()
 
     def rows_of(texts):
-        columns = [[], [], []]
+        columns = [[], [], [], []]
         for text in texts:
             words, found = windows(text or "", canonical, widths)
-            at, hashes, spans = [], [], []
-            for width, places, values in found:
+            at, forms, hashes, spans = [], [], [], []
+            for width, form, places, values in found:
                 if wanted is not None:
                     keep = wanted[(values >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)]
                     places, values = places[keep], values[keep]
                 at += places.tolist()
+                forms += [form] * len(places)
                 hashes += values.view(np.int64).tolist()
                 spans += [" ".join(words[i : i + width]).lower() for i in places.tolist()]
-            for column, value in zip(columns, (at, hashes, spans)):
+            for column, value in zip(columns, (at, forms, hashes, spans)):
                 column.append(value)
         return columns
 
-    return map_texts(docs, text_col, {"id": id_col}, "at array<bigint>, hashes array<bigint>, spans array<string>", rows_of)
+    found = "at array<bigint>, forms array<bigint>, hashes array<bigint>, spans array<string>"
+    return map_texts(docs, text_col, {"id": id_col}, found, rows_of)
 
 
 def contaminated(
@@ -108,11 +116,13 @@ def contaminated(
     shorter than that is one window).  Windows of documents and items are
     joined by hash.  Along one alignment each value of the item must stand
     for one value of the document in ``min_consistency`` of the cases, and
-    ``min_coverage`` of the item's windows must be found.
+    ``min_coverage`` of the item's windows must be found.  Windows of the plain words,
+    in any case, are counted apart, so literal copies are found however many placeholders
+    an item has, and an item that is mostly placeholders is found by its exact words only.
 
     Returns ``id``, ``item_id`` and ``coverage`` for each row and item found; clean
     documents give no row.  Null and empty texts are clean, and null or empty
-    items, or items made of placeholders, are found nowhere.  Repeated rows
+    items are found nowhere.  Repeated rows
     are reported once each.
 
     A filter of fixed size holds part of each item window's hash and is sent to
@@ -122,12 +132,12 @@ def contaminated(
         _hits(benchmark, item_id_col, item_text_col, tuple(range(1, window + 1)), None), "benchmark-windows"
     ).withColumn("item", F.monotonically_increasing_id())
     index = lengths.select(
-        F.col("id").alias("item_id"), "item", F.explode(F.arrays_zip("at", "hashes", "spans")).alias("w")
+        F.col("id").alias("item_id"), "item", F.explode(F.arrays_zip("at", "forms", "hashes", "spans")).alias("w")
     ).select("item_id", "item", "w.*", (F.size(F.split("w.spans", " "))).alias("width"))
     longest = index.groupBy("item").agg(F.max("width").alias("width"))
     index = index.join(longest, ["item", "width"])
-    each = index.groupBy("item").agg(F.count("*").alias("windows"))
-    index = saved(index.join(each, "item"), "benchmark-index")
+    each = index.groupBy("item", "forms").agg(F.count("*").alias("windows"))
+    index = saved(index.join(each, ["item", "forms"]), "benchmark-index")
     widths = tuple(sorted(r[0] for r in index.select("width").distinct().collect()))
     wanted = np.zeros(1 << _FILTER_BITS, bool)
     used = index.select(F.shiftrightunsigned("hashes", 64 - _FILTER_BITS).alias("bit")).distinct().toPandas()
@@ -139,14 +149,14 @@ def contaminated(
         "document-windows",
     )
     met = (
-        found.select("row", F.explode(F.arrays_zip("at", "hashes", "spans")).alias("w"))
-        .select("row", F.col("w.at").alias("place"), F.col("w.hashes").alias("hashes"), F.col("w.spans").alias("text"))
-        .join(index, "hashes")
+        found.select("row", F.explode(F.arrays_zip("at", "forms", "hashes", "spans")).alias("w"))
+        .select("row", F.col("w.at").alias("place"), "w.forms", "w.hashes", F.col("w.spans").alias("text"))
+        .join(index, ["hashes", "forms"])
         .withColumn("start", F.col("place") - F.col("at"))
     )
-    line = ["row", "item", "start"]
+    line = ["row", "item", "forms", "start"]
     values = (
-        met.where("text <> spans")
+        met.where("forms = 1 AND text <> spans")
         .select(*line, F.explode(F.arrays_zip(F.split("spans", " ").alias("a"), F.split("text", " ").alias("b"))).alias("v"))
         .select(*line, F.col("v.a").alias("a"), F.col("v.b").alias("b")).distinct()
         .groupBy(*line).agg((F.count_distinct("a") / F.count("*")).alias("consistency"))
@@ -154,8 +164,9 @@ def contaminated(
     )
     return (
         met.join(values, line, "left_anti")
-        .select("row", "item", "item_id", "windows", "at").distinct()
-        .groupBy("row", "item", "item_id", "windows").agg((F.count("*") / F.col("windows")).alias("coverage"))
+        .select("row", "item", "item_id", "forms", "windows", "at").distinct()
+        .groupBy("row", "item", "item_id", "forms", "windows").agg((F.count("*") / F.col("windows")).alias("coverage"))
+        .groupBy("row", "item", "item_id").agg(F.max("coverage").alias("coverage"))
         .where(F.col("coverage") >= min_coverage)
         .join(found.select("row", "id"), "row").select("id", "item_id", "coverage")
     )

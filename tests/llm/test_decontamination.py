@@ -29,6 +29,15 @@ def test_values_must_stand_for_each_other(spark):
     assert found(spark, [same, mixed], [item]) == [(0, 0)]
 
 
+def test_literal_copies_are_found_in_any_case(spark):
+    names = "Maria Ahmed Wei Olga Juan Priya Kofi Ingrid Tomas Aiko"
+    title = "The Long Road From Paris To Rome In 12 Days And 7 Nights"
+    items = [names, title, QUESTION]
+    texts = [f"before it {change(item)} and after" for item in items for change in (str, str.lower, str.upper)]
+    texts += [" ".join(reversed(names.split())), "Another List Of Capital Words That Says Nothing At All Here"]
+    assert found(spark, texts, items) == [(i, i // 3) for i in range(9)]
+
+
 def test_short_items_repeated_rows_and_empty_tables(spark):
     item = "who wrote the little book"
     assert found(spark, [f"so {item} then"] * 3, [item, item], [4, 4, 9]) == [(4, 0), (4, 0), (4, 1), (4, 1), (9, 0), (9, 1)]
