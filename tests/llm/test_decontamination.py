@@ -29,6 +29,12 @@ def test_values_must_stand_for_each_other(spark):
     assert found(spark, [same, mixed], [item]) == [(0, 0)]
 
 
+def test_short_items_of_values_need_their_exact_words(spark):
+    item = "What is 12 + 15?"
+    texts = ["It is late. This is 7 years old, and What is 9 said?", f"so: {item}", "Maria is 30"]
+    assert found(spark, texts, [item]) == [(1, 0)]
+
+
 def test_literal_copies_are_found_in_any_case(spark):
     names = "Maria Ahmed Wei Olga Juan Priya Kofi Ingrid Tomas Aiko"
     title = "The Long Road From Paris To Rome In 12 Days And 7 Nights"
