@@ -15,17 +15,20 @@ def held_out(id_col: str, parts: int = 4, part: int = 2) -> Column:
 def labelled_excerpts(
     docs: DataFrame, text_col: str, label_col: str, most: int, chars: int
 ) -> list[tuple[str, object]]:
-    """At most ``most`` labelled texts, chosen by hash, each as one excerpt of at most ``chars``.
+    """At most ``most`` different labelled texts, chosen by hash, each as one excerpt of at most ``chars``.
 
     Where in its text an excerpt starts is also decided by hash.  Rows without a
-    label or with an empty text are left out.
+    label or with an empty text are left out, and copies with the same label count once.
     """
     text, label = F.col(f"`{text_col}`"), F.col(f"`{label_col}`")
     spot = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - chars, F.lit(0)) + 1).cast("int") + 1
+    usable = docs.where(label.isNotNull() & (F.length(text) > 0)).select(
+        F.xxhash64(text, F.lit(1)).alias("h"), label.alias("label"), F.substring(text, spot, F.lit(chars)).alias("excerpt")
+    )
+    chosen = usable.select("h", "label").distinct().orderBy("h", "label").limit(most)
     rows = (
-        docs.where(label.isNotNull() & (F.length(text) > 0))
-        .select(F.xxhash64(text, F.lit(1)).alias("h"), F.substring(text, spot, F.lit(chars)).alias("excerpt"), label.alias("label"))
-        .orderBy("h", "excerpt", "label").limit(most).collect()
+        usable.join(F.broadcast(chosen), ["h", "label"], "left_semi")
+        .groupBy("h", "label").agg(F.min("excerpt").alias("excerpt")).orderBy("h", "label").collect()
     )
     return [(r["excerpt"], r["label"]) for r in rows]
 

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from millrace.llm import language, quality
-from millrace.llm.training import held_out
+from millrace.llm.training import held_out, labelled_excerpts
 from tests.llm.rows import documents, odd_texts
 
 TONGUES = {"aa": ["sol", "mira", "ento", "casa"], "bb": ["zwk", "grosz", "trk", "wny"], "cc": ["é", "çà", "où", "hé"]}
@@ -28,6 +28,13 @@ def test_languages_of_unseen_texts(spark):
     assert rows["score"].between(0, 1).all()
 
 
+def test_copies_take_one_place_in_a_sample(spark):
+    rows = [(f"text {i}", "aa" if i % 2 else "bb") for i in range(20) for _ in range(200)]
+    frame = spark.createDataFrame([*rows, ("text 0", "aa")], "text string, lang string")
+    assert sorted(labelled_excerpts(frame, "text", "lang", 21, 50)) == sorted({*rows, ("text 0", "aa")})
+    assert len(set(labelled_excerpts(frame, "text", "lang", 10, 50))) == 10
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "text string, lang string, quality int")
     rows = language.identify(documents(spark, ["some text"]), language.train(empty)).toPandas()
