@@ -14,7 +14,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 #: Opening lines of common licences; most of a line's word pairs must be there.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
-    "released under the mit license": "mit",
+    "under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
@@ -47,8 +47,8 @@ def scan_licenses(
     Every word pair of a text is looked up among the templates.  A hit votes for
     the diagonal on which the template would start at that word.  A phrase
     is present where all its pairs vote for one diagonal.  For a notice,
-    diagonals up to ``max_shift`` words apart are merged, so added or missing
-    words do not hide it, and the merged span must hold ``min_coverage`` of its pairs.
+    diagonals up to ``max_shift`` words apart are merged, so added
+    words do not hide it, nor do a few missing ones if it is long: the merged span must hold ``min_coverage`` of its pairs.
 
     Returns a row for each input row: ``id``, ``n_words``, ``n_base`` (places of
     phrases), ``first_word`` and ``last_word`` (their smallest and largest first

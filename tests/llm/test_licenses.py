@@ -30,6 +30,13 @@ def test_phrases_match_plain_search(spark):
             assert row.first_word != row.first_word or row.first_word is None
 
 
+def test_short_notices_are_found_in_their_common_wordings(spark):
+    texts = [f"This code is {how} under the MIT License." for how in ("licensed", "distributed", "released", "available")]
+    texts += ["Licensed under the terms of the MIT license", "They met under the bridge at MIT, without a license"]
+    rows = scan_licenses(documents(spark, texts)).toPandas().sort_values("id")
+    assert rows["labels"].tolist() == ["mit"] * 5 + [""]
+
+
 def test_notices_are_found_with_changed_words(spark):
     notice = "Permission is hereby granted, free of charge, to any person {} obtaining a copy of this software"
     texts = [notice.format(""), notice.format("or body"), "Permission is granted to any person", "free software"]
