@@ -22,10 +22,12 @@ _LOOSE = {
     "email": re.compile(r"\b[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,64} ?(?:\.|\(dot\)|\[dot\]) ?[a-z]{2,8}\b"),
     "card": re.compile(r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{3,6}){2,4})(?![0-9])"),
     "phone": re.compile(r"(?<![0-9])(?:\([0-9]{2,4}\) ?|00 ?)?[0-9]{2,4}(?:[ ./-]?[0-9]{2,5}){1,4}(?![0-9])"),
-    "secret": re.compile(r"(?:\b(?:password|passwd|token|secret|api_?key)\b ?[=:] ?[\"']?)?\b[A-Za-z0-9_/+-]{16,128}\b", re.I),
+    "secret": re.compile(
+        r"\b(?:password|passwd|token|secret|api_?key)\b ?[=:] ?[\"']?[^\s\"',;]{3,127}[^\s\"',;.)]|\b[A-Za-z0-9_/+-]{16,128}\b", re.I
+    ),
 }
 #: What a text must hold for a kind to be looked for at all.
-_NEEDS = dict.fromkeys(KINDS, re.compile("[0-9]")) | {"email": re.compile(r"@|\(at\)|\[at\]")}
+_NEEDS = dict.fromkeys(KINDS, re.compile("[0-9]")) | {"email": re.compile(r"@|\(at\)|\[at\]"), "secret": re.compile("")}
 _SIGNS = {
     "email": re.compile(r"mail|contact|write|reach", re.I), "card": re.compile(r"card|visa|master|pay|account", re.I),
     "phone": re.compile(r"phone|tel|call|mobile|fax|sms", re.I), "secret": re.compile(r"pass|token|secret|key|login", re.I),
@@ -92,6 +94,14 @@ def made_examples(kind: str, n: int, seed: int) -> tuple[np.ndarray, np.ndarray]
         full = body + next(d for d in "0123456789" if luhn(body + d))
         return rng.choice([full, " ".join(re.findall("....", full)), "-".join(re.findall("....", full))])
 
+    def assigned(value):
+        return rng.choice(["password", "passwd", "token", "secret", "api_key"]) + rng.choice(["=", ": ", ":", " = "]) + value
+
+    def password():
+        body = word().capitalize() + rng.choice(["", word().capitalize()])
+        mixed = "".join(rng.choice("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789!#$%&*") for _ in range(rng.randrange(8, 17)))
+        return rng.choice([f"{word()}{word()}{number(rng.randrange(1, 5))}", f"{body}{number(rng.randrange(2, 5))}", f"{body}{number(2)}!", mixed])
+
     real = {
         "email": lambda: rng.choice(["{0}@{1}.com", "{0} [at] {1} [dot] org", "{0}(at){1}.net", "{0} [at] {1}.com"]).format(word(), word()),
         "card": card,
@@ -100,12 +110,13 @@ def made_examples(kind: str, n: int, seed: int) -> tuple[np.ndarray, np.ndarray]
             "AKIA" + "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(16)),
             "".join(rng.choice("0123456789abcdef") for _ in range(rng.choice([18, 32, 40]))),
             f"password={''.join(rng.choice('0123456789abcdef') for _ in range(18))}",
+            assigned(password()), assigned(password()),
         ]),
     }[kind]
     other = {
         "email": lambda: rng.choice(["{} @ {}. {}", "{} (at) {} . {}"]).format(word(), word(), word()), "card": lambda: rng.choice([number(16), number(13), f"{number(4)}-{number(4)}-{number(4)}"]),
         "phone": lambda: rng.choice([number(4), number(6), f"{number(4)}-{number(2)}-{number(2)}", f"{number(2)}/{number(2)}/{number(4)}", f"{number(2)}.{number(2)}", number(10), number(16)]),
-        "secret": lambda: rng.choice([word() + word() + word() + "ational", "_".join(word() for _ in range(4)), "-".join(word() for _ in range(4)), word().upper() + word().upper() + "ISATION", number(18)]),
+        "secret": lambda: rng.choice([word() + word() + word() + "ational", "_".join(word() for _ in range(4)), "-".join(word() for _ in range(4)), word().upper() + word().upper() + "ISATION", number(18), assigned(word() + "ed"), assigned(word().capitalize() + "ing")]),
     }[kind]
     hints = {"email": ["mail", "contact"], "card": ["card", "visa"], "phone": ["call", "phone", "tel"], "secret": ["key", "token"]}[kind]
     rows, answers = [], []
