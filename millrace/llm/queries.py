@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import (
     decontamination, language, licenses, lines, neighbours, packing, personal_data, quality, repeats, simhash,
+    urls,
 )
 from millrace.llm.frames import file_row
 from millrace.llm.training import held_out
@@ -85,6 +86,21 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.withColumnRenamed("id", "vec_id")
 
 
+#: Sites and folders that crawled pages are judged by: host, path, verdict.
+PAGE_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(read_table(spark, sf_dir, "pages"), rules).withColumnRenamed("id", "page_id")
+
+
 def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages of 35 words that also stand elsewhere."""
     found = repeats.remove_repeats(read_table(spark, sf_dir, "documents"))
