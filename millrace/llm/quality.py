@@ -102,13 +102,15 @@ class Network:
 
 
 def train(
-    docs: DataFrame, text_col: str = "text", label_col: str = "quality", most: int = 4000, rounds: int = 500
+    docs: DataFrame, text_col: str = "text", label_col: str = "quality", most: int = 4000, rounds: int = 500,
+    labels: DataFrame | None = None, id_col: str = "doc_id",
 ) -> Network:
     """Learn from at most ``most`` labelled excerpts (label 1: good, 0: poor).
 
+    The labels are a column of the documents, or stand in ``labels`` by the documents' ids.
     Without any labelled text the network stays untrained.
     """
-    sample = labelled_excerpts(docs, text_col, label_col, most, chars=8 * BLOCK)
+    sample = labelled_excerpts(docs, text_col, label_col, most, 8 * BLOCK, labels, id_col)
     network = Network()
     if sample:
         good = np.array([float(label) for _, label in sample], np.float32)

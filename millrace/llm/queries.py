@@ -51,9 +51,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality score of every document, learned from the labels of three quarters."""
     docs = read_table(spark, sf_dir, "documents")
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    labelled = docs.select("doc_id", "text").where(~held_out("doc_id")).join(labels, "doc_id")
-    return quality.score(docs, quality.train(labelled)).select(
+    network = quality.train(docs.where(~held_out("doc_id")), labels=read_table(spark, sf_dir, "labels"))
+    return quality.score(docs, network).select(
         F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
     )

@@ -13,21 +13,28 @@ def held_out(id_col: str, parts: int = 4, part: int = 2) -> Column:
 
 
 def labelled_excerpts(
-    docs: DataFrame, text_col: str, label_col: str, most: int, chars: int
+    docs: DataFrame, text_col: str, label_col: str, most: int, chars: int,
+    labels: DataFrame | None = None, id_col: str = "doc_id",
 ) -> list[tuple[str, object]]:
     """At most ``most`` different labelled texts, chosen by hash, each as one excerpt of at most ``chars``.
 
     Where in its text an excerpt starts is also decided by hash.  Rows without a
     label or with an empty text are left out, and copies with the same label count once.
+    ``labels`` may hold the labels, by the documents' ids.  It is joined to the hashes of the
+    texts, so that no text is moved to its label; only the chosen excerpts leave their tasks.
     """
-    text, label = F.col(f"`{text_col}`"), F.col(f"`{label_col}`")
+    text = F.col(f"`{text_col}`")
     spot = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - chars, F.lit(0)) + 1).cast("int") + 1
-    usable = docs.where(label.isNotNull() & (F.length(text) > 0)).select(
-        F.xxhash64(text, F.lit(1)).alias("h"), label.alias("label"), F.substring(text, spot, F.lit(chars)).alias("excerpt")
-    )
-    chosen = usable.select("h", "label").distinct().orderBy("h", "label").limit(most)
+    usable, h = docs.where(F.length(text) > 0), F.xxhash64(text, F.lit(1)).alias("h")
+    named = [F.col(f"`{id_col}`").alias("id")], [F.col(f"`{label_col}`").alias("label")]
+    if labels is None:
+        known = usable.select(h, *named[1])
+    else:
+        known = usable.select(h, *named[0]).join(labels.select(*named[0], *named[1]), "id")
+    chosen = known.where("label IS NOT NULL").select("h", "label").distinct().orderBy("h", "label").limit(most)
+    excerpts = usable.select(h, F.substring(text, spot, F.lit(chars)).alias("excerpt"))
     rows = (
-        usable.join(F.broadcast(chosen), ["h", "label"], "left_semi")
+        excerpts.join(F.broadcast(chosen), "h")
         .groupBy("h", "label").agg(F.min("excerpt").alias("excerpt")).orderBy("h", "label").collect()
     )
     return [(r["excerpt"], r["label"]) for r in rows]

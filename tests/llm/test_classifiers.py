@@ -1,8 +1,11 @@
+import os
 import random
 
 import numpy as np
+from pyspark.sql.classic.dataframe import DataFrame
 
 from millrace.llm import language, quality
+from millrace.llm.queries import document_languages, document_quality
 from millrace.llm.training import held_out, labelled_excerpts
 from tests.llm.rows import documents, odd_texts
 
@@ -35,6 +38,46 @@ def test_copies_take_one_place_in_a_sample(spark):
     assert len(set(labelled_excerpts(frame, "text", "lang", 10, 50))) == 10
 
 
+def shuffled_columns(plan):
+    """The columns on each side of every join that shuffles its input."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    found = [shuffled_columns(child) for child in children]
+    if plan.nodeName().startswith(("SortMergeJoin", "ShuffledHashJoin")):
+        names = [[c.output().apply(i).name() for i in range(c.output().size())] for c in children]
+        return names + sum(found, [])
+    return sum(found, [])
+
+
+def test_texts_are_not_moved_to_their_labels(spark, monkeypatch):
+    texts = documents(spark, [f"text {i % 30}" for i in range(90)] + [None, ""])
+    labels = spark.createDataFrame([(i, i % 2 if i < 80 else None) for i in [*range(85), 500]], "doc_id bigint, quality int")
+    joined = texts.join(labels, "doc_id")
+    assert labelled_excerpts(texts, "text", "quality", 25, 50, labels) == labelled_excerpts(joined, "text", "quality", 25, 50)
+    plans, collect = [], DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda df: plans.append(df) or collect(df))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        labelled_excerpts(texts, "text", "quality", 25, 50, labels)
+        moved = shuffled_columns(plans[0]._jdf.queryExecution().sparkPlan())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(sorted, moved)) == [["h", "id"], ["id", "label"]]
+
+
+def test_held_out_quality_and_languages(spark):
+    """On real tables: learned from three quarters of the labelled documents, judged on the rest."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    found = document_quality(spark, folder).where("held_out").join(labels.dropna(), "doc_id").toPandas()
+    order = found.sort_values("score")["quality"].to_numpy()
+    good, poor = order.sum(), (1 - order).sum()
+    above = (np.cumsum(1 - order) * order).sum() / (good * poor)  # the chance that a good text scores higher than a poor one
+    assert above > 0.95
+    spoken_in = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").dropna()
+    found = document_languages(spark, folder).where("held_out AND lang_pred <> 'und'").join(spoken_in, "doc_id").toPandas()
+    assert (found["lang"] == found["lang_pred"]).mean() > 0.97
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "text string, lang string, quality int")
     rows = language.identify(documents(spark, ["some text"]), language.train(empty)).toPandas()
