@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators.relational import multiset_difference
 from ..sources import jdbc
+from ..sources.dialects import MYSQL, POSTGRESQL, dialect_of
 from ..sources.files import land, read_back
 from ..sources.landing import (
     current_version,
@@ -75,17 +76,32 @@ SELECT * FROM store_orders o WHERE NOT EXISTS (SELECT 1 FROM order_changes c WHE
 
 # ---------------------------------------------------------------- reconciliation
 
-def reconcile(source: DataFrame, target: DataFrame) -> tuple[DataFrame, dict]:
-    """Rows whose multiplicity differs between source and target, and both row counts.
+def reconcile(source: DataFrame, target: DataFrame, report: str) -> DataFrame:
+    """Rows that occur more often in the source or in its landed copy, with the side and the excess.
 
-    Both sides are counted per distinct row before the comparison, so only
+    Writes a report: ``differences`` holds these rows and ``row_counts`` the number of rows on each
+    side.  Both sides are counted per distinct row before the comparison, so only
     one row per distinct value crosses the shuffle.
     """
-    columns = source.columns
-    counts = source.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"], \
-        target.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-    diff = multiset_difference(source, target.select(*columns), columns)
-    return diff, {"source_rows": counts[0], "target_rows": counts[1]}
+    count = lambda df, side: df.agg(F.lit(side).alias("side"), F.count("*").alias("n_rows"))
+    count(source, "source").unionByName(count(target, "target")).write.parquet(f"{report}/row_counts")
+    found = multiset_difference(source, target, source.columns)
+    return read_back(source.sparkSession, land(found, f"{report}/differences"), found.schema)
+
+
+def transfer_reconcile(spark: SparkSession, base_dir: str, report: str | None = None) -> DataFrame:
+    """Compare the shop's orders with the copy that another export landed."""
+    source, landed = (read_table(spark, base_dir, name).select(*ORDER_COLUMNS) for name in ("store_orders", "landed_orders"))
+    return reconcile(source, landed, report or new_folder(spark, "order_comparison"))
+
+
+TRANSFER_RECONCILE_SQL = """
+WITH n AS (SELECT order_id, order_date, order_customer_id, order_status, last_modified, SUM(d) AS d
+           FROM (SELECT *, 1 AS d FROM store_orders UNION ALL BY NAME SELECT *, -1 AS d FROM landed_orders) GROUP BY ALL)
+SELECT CASE WHEN d > 0 THEN 'source_only' ELSE 'target_only' END AS side, order_id, order_date, order_customer_id,
+       order_status, last_modified, CAST(abs(d) AS BIGINT) AS n
+FROM n WHERE d <> 0
+"""
 
 
 # ---------------------------------------------------------------- incremental landing
@@ -195,6 +211,24 @@ def upsert_changes(
     jdbc.merge(latest_per_key(changes.select(*ORDER_COLUMNS)), url, table, ["order_id"], insert_new=insert_new)
 
 
+def export_other_databases(spark: SparkSession, base_dir: str, table: str = "store_orders") -> DataFrame:
+    """The statements that ``upsert_changes`` runs on PostgreSQL and MySQL, to be reviewed before an export.
+
+    One row for each database and step, with the number of rows that the order change feed holds for it.
+    """
+    rows = latest_per_key(read_table(spark, base_dir, "order_changes").select(*ORDER_COLUMNS))
+    steps = []
+    for dialect in (POSTGRESQL, MYSQL):
+        types = jdbc.column_types(rows, dialect, ["order_id"])
+        steps += [
+            (dialect.name, "create", dialect.create(table, types, ["order_id"])),
+            (dialect.name, "upsert", dialect.upsert(table, "staged_orders", types, ["order_id"])),
+            (dialect.name, "update", dialect.upsert(table, "staged_orders", types, ["order_id"], insert_new=False)),
+        ]
+    named = [F.struct(*[F.lit(v).alias(n) for n, v in zip(("database", "step", "statement"), step)]) for step in steps]
+    return rows.agg(F.count("*").alias("n_rows")).select(F.inline(F.array(*named)), "n_rows")
+
+
 def replace_folder(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parquet") -> str:
     """Land ``df`` at ``folder``, replacing what is there without deleting it.
 
@@ -291,8 +325,9 @@ def import_boundary(
     The bounds also spread the parallel reads, but JDBC bounds alone would
     return every row, so the range is applied as a filter as well.
     """
+    name = dialect_of(url).quote(column)
     with jdbc.Connection(spark, url) as c:
-        q = boundary_query or f"SELECT MIN({jdbc.quote(column)}), MAX({jdbc.quote(column)}) FROM {table}"
+        q = boundary_query or f"SELECT MIN({name}), MAX({name}) FROM {table}"
         lo, hi = c.query_one(q)
     df = jdbc.read(spark, url, table, column, n, (lo, hi)).select(*columns)
     df = df.where(F.col(column).between(F.lit(lo), F.lit(hi)))

@@ -2,8 +2,8 @@
 
 Reads are split into parallel range queries on a numeric column.  Writes go
 first to a staging table, filled in parallel by Spark's JDBC writer, and reach
-the target in one SQL statement (INSERT ... SELECT or MERGE), so a failed or
-retried run never leaves half its rows in the target.  Statements that Spark's
+the target in one SQL statement (INSERT ... SELECT or an upsert, in the
+database's own dialect), so a failed or retried run never leaves half its rows in the target.  Statements that Spark's
 JDBC source cannot issue (DDL, MERGE, metadata) run on the Spark driver over a
 plain JDBC connection.
 """
@@ -15,21 +15,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    ByteType,
-    DataType,
-    DateType,
-    DecimalType,
-    DoubleType,
-    FloatType,
-    IntegerType,
-    LongType,
-    ShortType,
-    StringType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import StringType
+
+from ..workspace import new_folder
+from .dialects import MAX_VARCHAR, Dialect, dialect_of
 
 # Spark setting that names the database jobs use when none is passed.
 URL_SETTING = "millrace.jdbc.url"
@@ -59,31 +48,6 @@ def fresh_database_url(spark: SparkSession, name: str) -> str:
     return database_url(spark, f"{name}_{uuid.uuid4().hex[:10]}")
 
 
-def quote(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-MAX_VARCHAR = 32672
-VARCHAR = f"VARCHAR({MAX_VARCHAR})"
-
-
-def sql_type(dtype: DataType, string_type: str = VARCHAR) -> str:
-    """The column type used when creating a table for a Spark type."""
-    if isinstance(dtype, StringType):
-        return string_type
-    if isinstance(dtype, DecimalType):
-        return f"DECIMAL({dtype.precision},{dtype.scale})"
-    mapping = [
-        (LongType, "BIGINT"), (IntegerType, "INTEGER"), (ShortType, "SMALLINT"), (ByteType, "SMALLINT"),
-        (DoubleType, "DOUBLE"), (FloatType, "REAL"), (BooleanType, "BOOLEAN"), (DateType, "DATE"),
-        (TimestampNTZType, "TIMESTAMP"), (TimestampType, "TIMESTAMP"),
-    ]
-    for cls, name in mapping:
-        if isinstance(dtype, cls):
-            return name
-    raise TypeError(f"no column type for {dtype}")
-
-
 # JDBC's codes of TINYINT, BIGINT, INTEGER and SMALLINT.
 WHOLE_NUMBERS = (-6, -5, 4, 5)
 
@@ -146,6 +110,7 @@ class Connection:
 
     def whole_number_column(self, table: str) -> str | None:
         """The first column of a table that holds whole numbers, or None."""
+        table = next((t for t in self.tables() if t.upper() == table.upper()), table)
         rs = self._conn.getMetaData().getColumns(None, None, table, "%")
         while rs.next():
             if rs.getString("TABLE_NAME") == table and rs.getInt("DATA_TYPE") in WHOLE_NUMBERS:
@@ -171,8 +136,9 @@ def list_tables(spark: SparkSession, url: str) -> list[str]:
 
 def column_bounds(spark: SparkSession, url: str, source: str, column: str) -> tuple:
     """MIN and MAX of a column, computed by the database."""
+    name = dialect_of(url).quote(column)
     with Connection(spark, url) as c:
-        row = c.query_one(f"SELECT MIN({quote(column)}), MAX({quote(column)}) FROM {source}")
+        row = c.query_one(f"SELECT MIN({name}), MAX({name}) FROM {source}")
     return (row[0], row[1]) if row else (None, None)
 
 
@@ -206,24 +172,43 @@ def read(
 
 # ---------------------------------------------------------------- writes
 
+#: The number of a staged row, which keys the staging table.
+ROW_NUMBER = "staged_row"
+
+
 def stage(df: DataFrame, url: str, partitions: int | None = None, batch_size: int = 1000) -> str:
-    """Write rows in parallel batches to a new staging table; return its name."""
+    """Write rows in parallel batches to a new staging table; return its name.
+
+    Spark commits each partition by itself, so a task that is lost after its commit is
+    run again.  Rows are first saved in files and numbered from there, which gives them the same numbers
+    each time, and the table's key refuses a number that is there already.
+    """
+    spark, dialect = df.sparkSession, dialect_of(url)
+    folder = new_folder(spark, "staged_rows")
+    df.write.parquet(folder)
+    numbered = spark.read.schema(df.schema).parquet(folder).withColumn(ROW_NUMBER, F.monotonically_increasing_id())
     name = f"STAGE_{uuid.uuid4().hex[:16].upper()}"
-    writer = df.write.format("jdbc").option("url", url).option("dbtable", name)
+    types = {f.name: dialect.column_type(f.dataType, long=True) for f in numbered.schema.fields}
+    create_table_if_missing(spark, url, name, types, [ROW_NUMBER])
+    write_rows(numbered, url, name, partitions, batch_size)
+    return name
+
+
+def write_rows(df: DataFrame, url: str, table: str, partitions: int | None = None, batch_size: int = 1000) -> None:
+    """Append rows to a table that exists, in parallel batches."""
+    writer = df.write.format("jdbc").option("url", url).option("dbtable", table)
     if partitions:
         writer = writer.option("numPartitions", partitions)
-    writer.option("batchsize", batch_size).mode("errorifexists").save()
-    return name
+    writer.option("batchsize", batch_size).mode("append").save()
 
 
-def column_types(df: DataFrame) -> dict[str, str]:
-    """The column type for each column; texts longer than VARCHAR allows get CLOB."""
+def column_types(df: DataFrame, dialect: Dialect, keys: Iterable[str] = ()) -> dict[str, str]:
+    """The column type for each column; texts longer than ordinary text columns hold get a wider one."""
     texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    texts = texts if dialect.text != dialect.long_text else []
     longest = df.agg(*[F.max(F.length(quoted(c))).alias(c) for c in texts]).first() if texts else {}
-    return {
-        f.name: sql_type(f.dataType, "CLOB" if f.name in texts and (longest[f.name] or 0) > MAX_VARCHAR else VARCHAR)
-        for f in df.schema.fields
-    }
+    long = {c for c in texts if (longest[c] or 0) > MAX_VARCHAR}
+    return {f.name: dialect.column_type(f.dataType, f.name in set(keys), f.name in long) for f in df.schema.fields}
 
 
 def quoted(column: str) -> str:
@@ -233,16 +218,9 @@ def quoted(column: str) -> str:
 def create_table_if_missing(
     spark: SparkSession, url: str, table: str, types: dict[str, str], keys: Iterable[str] = ()
 ) -> None:
-    cols = ", ".join(f"{quote(name)} {kind}" for name, kind in types.items())
-    keys = list(keys)
-    pk = f", PRIMARY KEY ({', '.join(quote(k) for k in keys)})" if keys else ""
     with Connection(spark, url) as c:
         if not c.table_exists(table):
-            c.execute(f"CREATE TABLE {table} ({cols}{pk})")
-
-
-def _casted(types: dict[str, str], alias: str) -> dict[str, str]:
-    return {name: f"CAST({alias}.{quote(name)} AS {kind})" for name, kind in types.items()}
+            c.execute(dialect_of(url).create(table, types, keys))
 
 
 def insert(
@@ -254,16 +232,14 @@ def insert(
     With ``replace`` the table's old rows are deleted in the same transaction, so
     a job can run again and readers see either its old or its new result.
     """
-    spark = df.sparkSession
-    types = column_types(df)
+    spark, dialect, keys = df.sparkSession, dialect_of(url), list(keys)
+    types = column_types(df, dialect, keys)
     create_table_if_missing(spark, url, table, types, keys)
     staged = stage(df, url, partitions, batch_size)
-    cols = ", ".join(quote(c) for c in df.columns)
-    vals = ", ".join(_casted(types, "s").values())
     with Connection(spark, url) as c:
         try:
             old = [f"DELETE FROM {table}"] if replace else []
-            c.execute_together([*old, f"INSERT INTO {table} ({cols}) SELECT {vals} FROM {staged} s"])
+            c.execute_together([*old, dialect.insert(table, staged, types)])
         finally:
             c.execute(f"DROP TABLE {staged}")
     return table
@@ -276,23 +252,16 @@ def merge(
     """Update rows of ``table`` whose keys occur in ``df`` and, optionally, insert new keys.
 
     ``df`` must hold one row per key.  The rows are staged in parallel and
-    applied with a single MERGE statement, so the change is atomic and running
+    applied with a single statement, so the change is atomic and running
     it again with the same rows leaves the same table.
     """
-    spark = df.sparkSession
-    types = column_types(df)
+    spark, dialect = df.sparkSession, dialect_of(url)
+    types = column_types(df, dialect, keys)
     create_table_if_missing(spark, url, table, types, keys)
     staged = stage(df, url, partitions, batch_size)
-    cast = _casted(types, "s")
-    on = " AND ".join(f"t.{quote(k)} = s.{quote(k)}" for k in keys)
-    sets = ", ".join(f"{quote(c)} = {cast[c]}" for c in df.columns if c not in keys)
-    sql = f"MERGE INTO {table} t USING {staged} s ON {on} WHEN MATCHED THEN UPDATE SET {sets}"
-    if insert_new:
-        cols = ", ".join(quote(c) for c in df.columns)
-        sql += f" WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({', '.join(cast.values())})"
     with Connection(spark, url) as c:
         try:
-            c.execute(sql)
+            c.execute(dialect.upsert(table, staged, types, keys, insert_new))
         finally:
             c.execute(f"DROP TABLE {staged}")
     return table

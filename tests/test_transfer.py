@@ -14,6 +14,7 @@ CASES = [
     (transfer.incremental_lastmodified, transfer.INCREMENTAL_LASTMODIFIED_SQL),
     (transfer.incremental_resume, transfer.INCREMENTAL_APPEND_SQL),
     (transfer.export_insert, "SELECT * FROM store_orders"),
+    (transfer.transfer_reconcile, transfer.TRANSFER_RECONCILE_SQL),
 ]
 
 
