@@ -84,6 +84,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename, or raise an error if the file system refuses."""
+    if not rename(spark, src, dst):
+        raise RuntimeError(f"could not move {src} to {dst}")
+
+
 def write_marker(spark: SparkSession, folder: str, name: str = "_SUCCESS") -> None:
     fs, hpath = hadoop_fs(spark, folder.rstrip("/") + "/" + name)
     fs.create(hpath, True).close()
@@ -96,5 +102,6 @@ __all__ = [
     "hadoop_fs",
     "exists",
     "rename",
+    "move",
     "write_marker",
 ]
