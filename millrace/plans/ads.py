@@ -28,8 +28,17 @@ def ad_log_partition(spark: SparkSession, base_dir: str) -> DataFrame:
     Rows are rebalanced by the partition columns before the write, so each
     task writes few partition folders and a dominant host is split over tasks.
     """
-    parts = with_url_parts(read_table(spark, base_dir, "ad_log"))
-    return round_trip(spark, parts, "ad_log_by_host", partition_by=["host", "country"])
+    return stored_by_host(spark, with_url_parts(read_table(spark, base_dir, "ad_log")))
+
+
+def stored_by_host(spark: SparkSession, parts: DataFrame) -> DataFrame:
+    """Ad rows written in a folder for each host and country, and read back.
+
+    A folder's name can't tell an empty value from a missing one, so the folders go by
+    columns of their own, ``by_host`` and ``by_country``, and the values stay in the files.
+    """
+    named = parts.withColumn("by_host", F.col("host")).withColumn("by_country", F.col("country"))
+    return round_trip(spark, named, "ad_log_by_host", partition_by=["by_host", "by_country"]).select(*parts.columns)
 
 
 # DuckDB: URL parts by the same patterns as the Spark job.

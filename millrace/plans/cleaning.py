@@ -193,7 +193,7 @@ def quarantine_malformed(
     finally:
         classified.unpersist()
     good_back = spark.read.schema(good.schema).parquet(good_folder)
-    bad_back = spark.read.text(bad_folder)
+    bad_back = spark.read.option("lineSep", "\n").text(bad_folder)
     bad_rows = bad_back.select(
         F.get(F.split("value", ",", -1), 0).alias("raw_id"), F.lit(False).alias("good"),
         F.lit(None).cast("bigint").alias("product_id"), F.lit(None).cast("int").alias("category_id"),

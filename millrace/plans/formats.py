@@ -124,7 +124,7 @@ def keyvalue_text(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = new_folder(spark, "products_kv")
     p.select(F.concat_ws("\t", F.col("product_id").cast("string"), "product_name").alias("value")).write.text(folder)
     kv = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(folder).select(F.get(kv, 0).cast("bigint").alias("product_id"),
+    return spark.read.option("lineSep", "\n").text(folder).select(F.get(kv, 0).cast("bigint").alias("product_id"),
                                           F.get(kv, 1).alias("product_name"))
 
 

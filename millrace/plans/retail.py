@@ -327,6 +327,13 @@ GROUP BY 1, 2
 """
 
 
+def mean_of_cents(total: str, n: str) -> "F.Column":
+    """The mean of n amounts rounded once, half up, from their exact sum in whole cents."""
+    cents_sum = (F.abs(total) * 100).cast("decimal(30,0)")
+    half_up = F.floor((cents_sum * 2 + F.col(n)) / (F.col(n) * 2)).cast("double") / 100
+    return F.when(F.col(n) > 0, F.when(F.col(total) < 0, -half_up).otherwise(half_up))
+
+
 def half_up_2(x) -> "F.Column":
     """Round a computed double half up to cents.
 
@@ -346,14 +353,14 @@ def group_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("order_item_quantity").cast("bigint").alias("total_quantity"),
         F.max(sub).alias("_max"),
         F.min(sub).alias("_min"),
-        F.avg(sub).alias("_avg"),
+        F.sum(sub).alias("_sum"), F.count(sub).alias("_n"),
         F.stddev_pop(sub.cast("double")).alias("_std"),
     )
     return stats.select(
         "product_id", "n_lines", "total_quantity",
         money_double("_max").alias("max_subtotal"),
         money_double("_min").alias("min_subtotal"),
-        money_double("_avg").alias("avg_subtotal"),
+        mean_of_cents("_sum", "_n").alias("avg_subtotal"),
         half_up_2(F.col("_std")).alias("stddev_subtotal"),
     )
 

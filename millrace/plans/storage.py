@@ -42,13 +42,26 @@ from .retail import ORDER_COLUMNS
 NULL_TOKEN = "\\N"
 
 
+# A stored text of backslashes and an N gets one more backslash, so it can't be taken for the token.
+LIKE_NULL_TOKEN, MASKED_NULL_TOKEN = r"^(\\+N)$", r"^\\(\\+N)$"
+
+
+def _with_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Text columns with a pattern replaced; others as they are."""
+    changed = {
+        f.name: F.regexp_replace(F.col(f"`{f.name}`"), pattern, replacement)
+        for f in df.schema.fields if isinstance(f.dataType, StringType)
+    }
+    return df.withColumns(changed)
+
+
 def write_delimited(
     df: DataFrame, folder: str, sep: str = "|", line_sep: str = "\n", quote: str = '"',
     escape: str = "\\", header: bool = True,
 ) -> str:
     """Delimited text with every field quoted; null stays distinct from ''."""
     (
-        df.write.mode("overwrite")
+        _with_texts(df, LIKE_NULL_TOKEN, r"\\$1").write.mode("overwrite")
         .option("sep", sep).option("lineSep", line_sep).option("quote", quote)
         .option("escape", escape).option("quoteAll", True).option("header", header)
         .option("nullValue", NULL_TOKEN).option("emptyValue", quote + quote)
@@ -67,7 +80,7 @@ def read_delimited(
     ``multiLine`` lets quoted values hold line breaks; such files are read
     whole by one task each, which is why writers should produce many files.
     """
-    return (
+    read = (
         spark.read.schema(schema)
         .option("sep", sep).option("lineSep", line_sep).option("quote", quote)
         .option("escape", escape).option("header", header).option("multiLine", True)
@@ -75,6 +88,7 @@ def read_delimited(
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .options(**TEXT_TIME_OPTIONS).csv(folder)
     )
+    return _with_texts(read, MASKED_NULL_TOKEN, "$1")
 
 
 def delimited_round_trip(
@@ -286,14 +300,13 @@ def partition_profile(
 
     For each of the n partitions a join or aggregate on ``key`` would use:
     rows, distinct keys, the rows of its largest key, and its share of all
-    rows.  Counting per (partition, key) reuses the hash layout, so only
-    n summary rows move after the first shuffle.
+    rows.  The partition follows from the key's hash, so rows are counted per key
+    before anything moves.
     """
     lines = read_table(spark, base_dir, "order_lines")
     n = n or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    laid = lines.repartition(n, key).withColumn("partition", F.spark_partition_id())
-    per_key = laid.groupBy("partition", key).agg(F.count(F.lit(1)).alias("_rows"))
-    per_part = per_key.groupBy("partition").agg(
+    per_key = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    per_part = per_key.groupBy(F.pmod(F.hash(key), F.lit(n)).alias("partition")).agg(
         F.sum("_rows").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_keys"),
         F.max("_rows").cast("bigint").alias("top_key_rows"),

@@ -108,4 +108,4 @@ def write_nested_text(df: DataFrame, folder: str) -> str:
 
 
 def read_nested_text(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return decode_lines(spark.read.text(folder), schema)
+    return decode_lines(spark.read.option("lineSep", "\n").text(folder), schema)
