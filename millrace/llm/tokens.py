@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import json
+import os
 import re
 from array import array
 from itertools import chain
@@ -39,7 +41,8 @@ class Encoder:
 
     The split pattern always starts a new piece at a space that follows a
     character other than white space, so a text can be cut there and the ids
-    of each part looked up.  Names of special tokens in a text are plain text.
+    of each part looked up.  If the tokenizer's JSON file stands beside the rank file, under the
+    same name, the tokens that it adds get their own ids where a text holds their names.
     ``most_words`` bounds the memory for remembered words.
     """
 
@@ -49,9 +52,21 @@ class Encoder:
         encode = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.encode = encode
         self.first, self.next = _Words(encode, "", most_words), _Words(encode, " ", most_words)
+        described, self.added = os.path.splitext(path)[0] + ".json", {}
+        if os.path.exists(described):
+            with open(described, encoding="utf-8") as file:
+                self.added = {t["content"]: array("I", [t["id"]]).tobytes() for t in json.load(file)["added_tokens"]}
+        names = sorted(self.added, key=len, reverse=True)
+        self.cut = re.compile(f"({'|'.join(map(re.escape, names))})")
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
+        if not any(name in text for name in self.added):
+            return self.plain(text)
+        return b"".join(self.added.get(part) or self.plain(part) for part in self.cut.split(text) if part)
+
+    def plain(self, text: str) -> bytes:
+        """The ids of a text in which no added token stands."""
         first, *rest = text.split(" ")
         try:
             return self.first[first] + b"".join(map(self.next.__getitem__, rest))

@@ -24,6 +24,7 @@ def test_words_give_the_ids_of_the_whole_text(whole):
     rng = random.Random(5)
     encode = Encoder(RANKS, most_words=20)
     texts = [t for t in odd_texts() if t] + ["  x", "x  ", "it's 10% off!\n\n  def f(x):\n    return x", " 　 a"]
+    texts += ["a <|endoftext|> b", "a<|endoftext|>  b", "<|endoftext|><|endoftext|>", "<|endoftext", "x\n<|endoftext|>\n y"]
     texts += ["".join(rng.choice("ab ,.\n\t '1é ") for _ in range(60)) for _ in range(3000)]
     for text in texts:
         assert np.frombuffer(encode(text), "<u4").tolist() == whole(text), text[:80]
