@@ -48,7 +48,8 @@ def scan_licenses(
     the diagonal on which the template would start at that word.  A phrase
     is present where all its pairs vote for one diagonal.  For a notice,
     diagonals up to ``max_shift`` words apart are merged, so added
-    words do not hide it, nor do a few missing ones if it is long: the merged span must hold ``min_coverage`` of its pairs.
+    words do not hide it, nor do a few missing ones if it is long.  The merged span is then verified: ``min_coverage``
+    of the template's different pairs must stand there, in the template's order.
 
     Returns a row for each input row: ``id``, ``n_words``, ``n_base`` (places of
     phrases), ``first_word`` and ``last_word`` (their smallest and largest first
@@ -84,16 +85,17 @@ def scan_licenses(
         .select("row", "hit.spots", F.col("hit.hashes").alias("hash"))
         .join(F.broadcast(index), "hash")
         .groupBy("row", "template", "pairs", "label", "base", (F.col("spots") - F.col("at")).alias("start"))
-        .agg(F.count("*").alias("votes"))
+        .agg(F.collect_set("at").alias("ats"))
     )
-    exact = votes.where("base AND votes = pairs").select("row", "label", "base", "start", F.lit(1.0).alias("coverage"))
-    near = "(PARTITION BY row, template ORDER BY start)"
+    exact = votes.where("base AND size(ats) = pairs").select("row", "label", "base", "start", F.lit(1.0).alias("coverage"))
+    # All hits on the diagonals from one on, by their place in the template and in the text.
+    beside = f"(PARTITION BY row, template ORDER BY start RANGE BETWEEN CURRENT ROW AND {int(max_shift)} FOLLOWING)"
+    together = f"flatten(collect_list(transform(ats, a -> struct(a AS at, start + a AS spot))) OVER {beside})"
+    in_order = """aggregate(array_sort(hits), struct(-1 AS at, -1L AS spot, 0 AS n),
+        (last, hit) -> if(hit.at > last.at AND hit.spot > last.spot, struct(hit.at AS at, hit.spot AS spot, last.n + 1 AS n), last), last -> last.n)"""
     spans = (
-        votes.where("NOT base")
-        .withColumn("apart", F.expr(f"coalesce(start - lag(start) OVER {near} > {int(max_shift)}, true)"))
-        .withColumn("span", F.expr(f"sum(int(apart)) OVER {near}"))
-        .groupBy("row", "template", "pairs", "label", "base", "span")
-        .agg(F.min("start").alias("start"), F.least(F.sum("votes") / F.col("pairs"), F.lit(1.0)).alias("coverage"))
+        votes.where("NOT base").withColumn("hits", F.expr(together))
+        .withColumn("coverage", F.expr(in_order) / F.col("pairs"))
         .where(F.col("coverage") >= min_coverage).select("row", "label", "base", "start", "coverage")
     )
     found = exact.unionByName(spans).groupBy("row").agg(

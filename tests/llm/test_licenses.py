@@ -37,6 +37,13 @@ def test_short_notices_are_found_in_their_common_wordings(spark):
     assert rows["labels"].tolist() == ["mit"] * 5 + [""]
 
 
+def test_repeated_or_disordered_words_are_no_notice(spark):
+    texts = ["under the sea under the sun under the moon", "the mit license was not what he was under", "mit license the mit under the"]
+    texts += ["under the " * 5000, "under the new mit license"]
+    rows = scan_licenses(documents(spark, texts)).toPandas().sort_values("id")
+    assert rows["labels"].tolist() == [""] * 5 and rows["score"].max() == 0
+
+
 def test_notices_are_found_with_changed_words(spark):
     notice = "Permission is hereby granted, free of charge, to any person {} obtaining a copy of this software"
     texts = [notice.format(""), notice.format("or body"), "Permission is granted to any person", "free software"]
