@@ -45,8 +45,8 @@ class _Words(dict):
         return found
 
 
-def windows(text: str, canonical: dict, widths: tuple[int, ...]) -> tuple[list[str], list[tuple[int, int, np.ndarray, np.ndarray]]]:
-    """The words of a text and, for each width and form, where windows start and their hashes.
+def windows(text: str, canonical: dict, widths: tuple[int, ...]) -> tuple[list[str], np.ndarray, list[tuple[int, int, np.ndarray, np.ndarray]]]:
+    """The words of a text, which of them became placeholders and, for each width and form, where windows start and their hashes.
 
     Form 0 has all windows of the plain words, form 1 those with placeholders.  Of these,
     windows in which over half the words are placeholders say too little and are left out.
@@ -70,18 +70,21 @@ def windows(text: str, canonical: dict, widths: tuple[int, ...]) -> tuple[list[s
         if width in widths:
             at = np.nonzero((open_slots[width:] - open_slots[:-width]) * 2 <= width)[0]
             found += [(width, 0, np.arange(rolled.shape[1]), rolled[0]), (width, 1, at, rolled[1, at])]
-    return words, found
+    return words, kinds != 0, found
 
 
 def _hits(docs: DataFrame, id_col: str, text_col: str, widths: tuple[int, ...], wanted: np.ndarray | None) -> DataFrame:
-    """Each text's windows, only those that pass the filter if there is one."""
+    """Each text's windows, only those that pass the filter if there is one.
+
+    ``slots`` are the words that a window's placeholders stand for, joined by spaces.
+    """
     canonical = _Words()
 
     def rows_of(texts):
-        columns = [[], [], [], []]
+        columns = [[], [], [], [], []]
         for text in texts:
-            words, found = windows(text or "", canonical, widths)
-            at, forms, hashes, spans = [], [], [], []
+            words, open_slot, found = windows(text or "", canonical, widths)
+            at, forms, hashes, sizes, slots = [], [], [], [], []
             for width, form, places, values in found:
                 if wanted is not None:
                     keep = wanted[(values >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)]
@@ -89,12 +92,15 @@ def _hits(docs: DataFrame, id_col: str, text_col: str, widths: tuple[int, ...],
                 at += places.tolist()
                 forms += [form] * len(places)
                 hashes += values.view(np.int64).tolist()
-                spans += [" ".join(words[i : i + width]).lower() for i in places.tolist()]
-            for column, value in zip(columns, (at, forms, hashes, spans)):
+                sizes += [width] * len(places)
+                slots += [
+                    " ".join(words[k] for k in range(i, i + width) if open_slot[k]).lower() if form else "" for i in places.tolist()
+                ]
+            for column, value in zip(columns, (at, forms, hashes, sizes, slots)):
                 column.append(value)
         return columns
 
-    found = "at array<bigint>, forms array<bigint>, hashes array<bigint>, spans array<string>"
+    found = "at array<bigint>, forms array<bigint>, hashes array<bigint>, sizes array<bigint>, slots array<string>"
     return map_texts(docs, text_col, {"id": id_col}, found, rows_of)
 
 
@@ -132,8 +138,8 @@ def contaminated(
         _hits(benchmark, item_id_col, item_text_col, tuple(range(1, window + 1)), None), "benchmark-windows"
     ).withColumn("item", F.monotonically_increasing_id())
     index = lengths.select(
-        F.col("id").alias("item_id"), "item", F.explode(F.arrays_zip("at", "forms", "hashes", "spans")).alias("w")
-    ).select("item_id", "item", "w.*", (F.size(F.split("w.spans", " "))).alias("width"))
+        F.col("id").alias("item_id"), "item", F.explode(F.arrays_zip("at", "forms", "hashes", "sizes", "slots")).alias("w")
+    ).select("item_id", "item", "w.*").withColumnRenamed("sizes", "width")
     longest = index.groupBy("item").agg(F.max("width").alias("width"))
     index = index.join(longest, ["item", "width"])
     each = index.groupBy("item", "forms").agg(F.count("*").alias("windows"))
@@ -149,15 +155,15 @@ def contaminated(
         "document-windows",
     )
     met = (
-        found.select("row", F.explode(F.arrays_zip("at", "forms", "hashes", "spans")).alias("w"))
-        .select("row", F.col("w.at").alias("place"), "w.forms", "w.hashes", F.col("w.spans").alias("text"))
+        found.select("row", F.explode(F.arrays_zip("at", "forms", "hashes", "slots")).alias("w"))
+        .select("row", F.col("w.at").alias("place"), "w.forms", "w.hashes", F.col("w.slots").alias("values"))
         .join(index, ["hashes", "forms"])
         .withColumn("start", F.col("place") - F.col("at"))
     )
     line = ["row", "item", "forms", "start"]
     values = (
-        met.where("forms = 1 AND text <> spans")
-        .select(*line, F.explode(F.arrays_zip(F.split("spans", " ").alias("a"), F.split("text", " ").alias("b"))).alias("v"))
+        met.where("forms = 1 AND values <> slots")
+        .select(*line, F.explode(F.arrays_zip(F.split("slots", " ").alias("a"), F.split("values", " ").alias("b"))).alias("v"))
         .select(*line, F.col("v.a").alias("a"), F.col("v.b").alias("b")).distinct()
         .groupBy(*line).agg((F.count_distinct("a") / F.count("*")).alias("consistency"))
         .where(F.col("consistency") < min_consistency)

@@ -29,6 +29,13 @@ def test_values_must_stand_for_each_other(spark):
     assert found(spark, [same, mixed], [item]) == [(0, 0)]
 
 
+def test_plain_words_do_not_hide_inconsistent_names(spark):
+    item = "when Tom came to Paris he met the old baker and then Tom left Paris with the bread that he had bought there"
+    same = item.replace("Tom", "Bob").replace("Paris", "Rome")
+    mixed = same.replace("Bob left Rome", "Kim left Oslo")
+    assert found(spark, [same, mixed], [item]) == [(0, 0)]
+
+
 def test_short_items_of_values_need_their_exact_words(spark):
     item = "What is 12 + 15?"
     texts = ["It is late. This is 7 years old, and What is 9 said?", f"so: {item}", "Maria is 30"]
