@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import order_month
 from ..operators.relational import multiset_difference
 from ..sources import jdbc
 from ..sources.dialects import MYSQL, POSTGRESQL, dialect_of
@@ -20,6 +21,7 @@ from ..sources.landing import (
     read_batches,
     read_current,
 )
+from ..sources.months import refresh_months
 from ..sources.tables import STORE_TABLES, read_table
 from ..workspace import new_folder
 from .retail import ORDER_COLUMNS
@@ -74,6 +76,13 @@ SELECT * FROM store_orders o WHERE NOT EXISTS (SELECT 1 FROM order_changes c WHE
 """
 
 
+def refresh_orders(spark: SparkSession, folder: str, changes: DataFrame) -> DataFrame:
+    """Apply the change feed to orders stored by month, and report what changed in each altered month."""
+    latest = latest_per_key(changes.select(*ORDER_COLUMNS))
+    report = refresh_months(spark, folder, latest, "order_id", order_month("order_date"))
+    return report.withColumnRenamed("month", "order_month")
+
+
 # ---------------------------------------------------------------- reconciliation
 
 def reconcile(source: DataFrame, target: DataFrame, report: str) -> DataFrame:

@@ -39,6 +39,61 @@ FROM s GROUP BY host, n
 """
 
 
+# ---------------------------------------------------------------- the way to the checkout
+
+def _progress(part: str):
+    """The steps reached after some requests, from each step reached before them.
+
+    A piece of a visit is kept as ``reached``: the step that a visitor ends at who came to it at step 0
+    (nothing yet), 1 (viewed), 2 (in the cart) or 3 (checked out).  Pieces are chained in
+    order of time, so a visit needs no list of its requests.
+    """
+    pieces = F.sort_array(F.collect_set(part))
+    start = F.array(*[F.lit(i) for i in range(4)])
+    chained = F.aggregate(pieces, start, lambda so_far, piece: F.transform(so_far, lambda step: F.get(piece["reached"], step)))
+    return F.struct(F.min(f"{part}.at").alias("at"), F.min(f"{part}.step").alias("step"), chained.alias("reached"))
+
+
+def funnel_by_day(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits by the day they start on, and how many got to a product, then the cart, then the checkout.
+
+    ``requests`` has ``host``, ``ts`` and ``path``.  A step counts if its request is not before that
+    of the step it follows; others may lie between.
+    """
+    page = F.substring_index("path", "?", 1)
+    step = F.when(F.startswith("path", F.lit("/product/")), 1).when(page == "/cart", 2).when(page == "/checkout", 3).otherwise(0)
+    # The request of step n takes visitors there who are at step n - 1; others stay where they are.
+    reached = F.array(*[F.when(F.col("step") == i + 1, i + 1).otherwise(i) for i in range(4)])
+    seen = requests.select("host", "ts", step.alias("step")).select(
+        "host", "ts", F.struct(F.col("ts").alias("at"), "step", reached.alias("reached")).alias("progress")
+    )
+    visits = gap_sessions(seen, "host", "ts", gap_minutes * 60, {"progress": _progress})
+    last = F.col("progress.reached")[0]
+    return visits.groupBy(F.to_date("session_start").alias("visit_date")).agg(
+        F.count("*").alias("n_visits"),
+        *[F.count_if(last >= i + 1).alias(name) for i, name in enumerate(["n_viewed", "n_carted", "n_checked_out"])],
+    )
+
+
+def checkout_funnel(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """How far each day's visits get on their way to the checkout."""
+    return funnel_by_day(parsed_requests(spark, base_dir), gap_minutes)
+
+
+CHECKOUT_FUNNEL_SQL = f"""
+WITH r AS (SELECT host, ts, string_split(path, '?')[1] AS page FROM ({ACCESS_LOG_TABLE_SQL}) WHERE parsed),
+m AS (SELECT *, CASE WHEN ts - lag(ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts FROM r
+      WINDOW w AS (PARTITION BY host ORDER BY ts)),
+s AS (SELECT *, SUM(starts) OVER (PARTITION BY host ORDER BY ts RANGE UNBOUNDED PRECEDING) AS n FROM m),
+v AS (SELECT *, MIN(ts) FILTER (starts_with(page, '/product/')) OVER (PARTITION BY host, n) AS viewed FROM s),
+c AS (SELECT *, MIN(ts) FILTER (page = '/cart' AND ts >= viewed) OVER (PARTITION BY host, n) AS carted FROM v),
+d AS (SELECT CAST(MIN(ts) AS DATE) AS visit_date, MIN(viewed) AS viewed, MIN(carted) AS carted,
+             MIN(ts) FILTER (page = '/checkout' AND ts >= carted) AS bought FROM c GROUP BY host, n)
+SELECT visit_date, COUNT(*) AS n_visits, COUNT(viewed) AS n_viewed, COUNT(carted) AS n_carted,
+       COUNT(bought) AS n_checked_out FROM d GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------- distinct visitors
 
 def summarize_days(requests: DataFrame, folder: str) -> None:
