@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.files import AVRO_FORMAT, TEXT_TIME_OPTIONS, land, read_back, round_trip
+from ..sources.files import AVRO_FORMAT, TEXT_TIME_OPTIONS, land, read_back, round_trip, write_pairs
 from ..sources.tables import read_table
 from ..workspace import new_folder
 from .retail import ORDER_COLUMNS
@@ -110,7 +110,7 @@ def sequencefile_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product (id, name) pairs read from a SequenceFile by key and value classes."""
     pairs = read_table(spark, base_dir, "products").select("product_id", "product_name")
     folder = new_folder(spark, "products_seq")
-    pairs.rdd.map(tuple).saveAsSequenceFile(folder)
+    write_pairs(pairs, folder)
     back = spark.sparkContext.sequenceFile(folder, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
     return spark.createDataFrame(back, "product_id bigint, product_name string")
 

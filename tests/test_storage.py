@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.plans import storage
+from millrace.plans import formats, storage
 from tests.oracle import assert_same
 
 CASES = [
@@ -43,6 +43,15 @@ def test_text_codecs(spark, small_dir, codec):
     assert_same(storage.compressed_text(spark, small_dir, codec), small_dir, storage.COMPRESSED_TEXT_SQL)
 
 
+def test_sequence_files_take_small_and_large_ids(spark, tmp_path):
+    ids = [1, 2**31 - 1, 2**31, 5 * 10**12]
+    orders = spark.createDataFrame([(i, "CLOSED") for i in ids], "order_id bigint, order_status string")
+    orders.coalesce(1).write.parquet(f"{tmp_path}/store_orders.parquet")
+    products = spark.createDataFrame([(i, f"lamp {i}") for i in ids], "product_id bigint, product_name string")
+    products.coalesce(1).write.parquet(f"{tmp_path}/products.parquet")
+    assert sorted(formats.sequencefile_scan(spark, str(tmp_path)).collect()) == [(i, f"lamp {i}") for i in ids]
+
+
 def test_other_dialect(spark, odd_dir):
     df = storage.delimited_round_trip(spark, odd_dir, sep=",", line_sep=":", quote="'", escape="\\")
     assert_same(df, odd_dir, storage.PRODUCTS_SQL)
