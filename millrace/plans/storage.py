@@ -27,6 +27,7 @@ from ..sources.files import (
     read_back,
     read_text_lines,
     round_trip,
+    write_pairs,
     write_text_lines,
 )
 from ..sources.nested_text import read_nested_text, write_nested_text
@@ -187,7 +188,7 @@ def sequencefile_io(spark: SparkSession, base_dir: str, codec: str | None = None
         "gzip": "org.apache.hadoop.io.compress.GzipCodec",
         "bzip2": "org.apache.hadoop.io.compress.BZip2Codec",
     }[codec]
-    pairs.rdd.map(tuple).saveAsSequenceFile(folder, codec_class)
+    write_pairs(pairs, folder, codec_class)
     back = spark.sparkContext.sequenceFile(
         folder, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
     )
