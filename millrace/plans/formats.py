@@ -98,7 +98,7 @@ def sequencefile_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """(status, order id) pairs as a SequenceFile with Text keys and LongWritable values."""
     pairs = read_table(spark, base_dir, "store_orders").select("order_status", "order_id")
     folder = new_folder(spark, "status_seq")
-    pairs.rdd.map(tuple).saveAsSequenceFile(folder, "org.apache.hadoop.io.compress.DefaultCodec")
+    write_pairs(pairs, folder, "org.apache.hadoop.io.compress.DefaultCodec")
     back = spark.sparkContext.sequenceFile(folder, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.LongWritable")
     return spark.createDataFrame(back, "order_status string, order_id bigint")
 

@@ -50,6 +50,7 @@ def test_sequence_files_take_small_and_large_ids(spark, tmp_path):
     products = spark.createDataFrame([(i, f"lamp {i}") for i in ids], "product_id bigint, product_name string")
     products.coalesce(1).write.parquet(f"{tmp_path}/products.parquet")
     assert sorted(storage.sequencefile_io(spark, str(tmp_path)).collect()) == [(i, "CLOSED") for i in ids]
+    assert sorted(formats.sequencefile_sink(spark, str(tmp_path)).collect()) == [("CLOSED", i) for i in ids]
     assert sorted(formats.sequencefile_scan(spark, str(tmp_path)).collect()) == [(i, f"lamp {i}") for i in ids]
 
 
