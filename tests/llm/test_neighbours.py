@@ -1,6 +1,6 @@
 import numpy as np
 
-from millrace.llm.neighbours import MultiIndex, nearest
+from millrace.llm.neighbours import MultiIndex, nearest, thinned
 
 SCHEMA = "vec_id bigint, embedding array<float>, row string, v string"
 
@@ -48,3 +48,8 @@ def test_probing_finds_every_code_within_the_radius():
     for code in codes[:20]:
         want = np.nonzero(np.bitwise_count(codes ^ code) <= 25)[0]
         assert index.within(code, 25).tolist() == want.tolist()
+
+
+def test_the_driver_gets_no_more_rows_from_a_larger_table(spark):
+    for count in (1500, 20_000, 200_000):
+        assert min(count, 1600) <= thinned(spark.range(count).toDF("row"), count, 1000).count() <= 3500
