@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from ..operators.ranking import materialize
+from ..sources.files import round_trip
 from ..sources.tables import STORE_TABLES, read_table
 
 #: Columns that refer to the key of another table.
@@ -21,6 +21,16 @@ REFERENCES = {
 }
 
 
+#: Rows whose values one task counts; each keeps its different values in memory.
+ROWS_PER_TASK = 500_000
+
+
+def _dealt(table: DataFrame) -> DataFrame:
+    """The rows of a table in as many tasks as their number asks for, however few files hold them."""
+    tasks = -(-table.count() // ROWS_PER_TASK)
+    return table.repartition(tasks, *[F.col(f"`{c}`") for c in table.columns]) if tasks > 1 else table
+
+
 def _values(name: str, table: DataFrame) -> DataFrame:
     """How often each value occurs in each column of a table, as text."""
     def text(field):
@@ -29,7 +39,7 @@ def _values(name: str, table: DataFrame) -> DataFrame:
         return (F.col(f"`{field.name}`") + F.lit(0).cast(field.dataType) if number else F.col(f"`{field.name}`")).cast("string")
 
     cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), text(f).alias("value")) for f in table.schema])
-    return table.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count("*").alias("n")).select(
+    return _dealt(table).select(F.inline(cells)).groupBy("column_name", "value").agg(F.count("*").alias("n")).select(
         F.lit(name).alias("table_name"), "column_name", "value", "n"
     )
 
@@ -44,7 +54,8 @@ def audit_tables(
     references too, comes from these.  A value held by most rows is thus one row in the join.
     """
     spark = next(iter(tables.values())).sparkSession
-    counted = materialize(reduce(DataFrame.unionByName, [_values(name, t) for name, t in tables.items()]))
+    counted = reduce(DataFrame.unionByName, [_values(name, t) for name, t in tables.items()])
+    counted = round_trip(spark, counted, "counted_values")
     columns = [
         (name, f.name, isinstance(f.dataType, StringType), *references.get((name, f.name), (None, None)))
         for name, t in tables.items() for f in t.schema
@@ -57,7 +68,10 @@ def audit_tables(
         F.sum(F.when(F.trim("value") == "", F.col("n"))).alias("n_blank"), F.count("value").alias("n_distinct"),
     )
     keys = counted.select(F.col("table_name").alias("to_table"), F.col("column_name").alias("to_column"), "value")
-    referring = counted.join(columns.where("to_table IS NOT NULL"), ["table_name", "column_name"]).where("value IS NOT NULL")
+    # Sent to the values, as a shuffle by column would put all values of a column into one task.
+    referring = counted.join(
+        F.broadcast(columns.where("to_table IS NOT NULL")), ["table_name", "column_name"]
+    ).where("value IS NOT NULL")
     lost = referring.join(keys, ["to_table", "to_column", "value"], "left_anti").groupBy("table_name", "column_name").agg(
         F.sum("n").alias("n_orphans")
     )

@@ -74,3 +74,15 @@ def test_audit_of_odd_values(spark):
     empty = spark.createDataFrame([], "part string")
     found = {tuple(r) for r in audit.audit_tables({"parts": parts, "uses": empty}, {("parts", "name"): ("uses", "part")}).collect()}
     assert found == {("parts", "size", 5, 0, None, 3, None), ("parts", "name", 5, 1, 1, 3, 4), ("uses", "part", 0, 0, 0, 0, None)}
+
+
+def test_audit_spreads_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(audit, "ROWS_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("id", "if(id % 2 = 0, null, id % 10) AS part").coalesce(1)
+    assert audit._dealt(rows).rdd.getNumPartitions() == 10
+    parts = spark.createDataFrame([(1,), (3,)], "key bigint")
+    found = audit.audit_tables({"rows": rows, "parts": parts}, {("rows", "part"): ("parts", "key")})
+    assert {tuple(r) for r in found.collect()} == {
+        ("rows", "id", 1000, 0, None, 1000, None), ("rows", "part", 1000, 500, None, 5, 300),
+        ("parts", "key", 2, 0, None, 2, None),
+    }
