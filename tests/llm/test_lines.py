@@ -1,7 +1,10 @@
 import random
 
+from pyspark.sql import functions as F
+
+from millrace.llm.components import connected_components
 from millrace.llm.frames import file_row
-from millrace.llm.lines import dedupe_lines
+from millrace.llm.lines import dedupe_lines, near_lines
 from tests.llm.rows import documents, odd_texts, sentence
 
 
@@ -83,6 +86,26 @@ def test_near_copies_among_many_lines_of_one_template(spark):
     assert rows[6000:] == [""] * 100
 
 
+def test_near_copies_are_found_with_other_lines_between_them(spark):
+    rng = random.Random(11)
+    own = lambda: f"v{rng.randrange(10**6)}y"
+    planted = []
+    for _ in range(30):
+        shared = sentence(rng, 16, 4000).split()
+        for _ in range(20):
+            words = list(shared)
+            for place in (2, 6, 10, 14):
+                words.insert(place, own())
+            planted.append((" ".join(words), " ".join([*words[:2], own(), *words[3:]])))
+    assert all(alike(*pair) for pair in planted)
+    lines = spark.createDataFrame([(line,) for pair in planted for line in pair], "line string")
+    lines = lines.select(F.xxhash64("line").alias("hash"), "line")
+    hashes = {r["line"]: r["hash"] for r in lines.collect()}
+    roots = {r["node"]: r["root"] for r in connected_components(near_lines(lines, 0.8, 8, 1_000_000)).collect()}
+    joined = sum(hashes[a] in roots and roots[hashes[a]] == roots.get(hashes[b]) for a, b in planted)
+    assert joined >= 0.975 * len(planted)
+
+
 def test_blank_lines_with_carriage_returns_stay(spark):
     texts = ["first line here\r\n\r\nsecond line there\r\n", "third one says more\r\n\r\n\t\r\nfourth and last of them\r\n"]
     assert sorted(r["text"] for r in dedupe_lines(documents(spark, texts)).collect()) == texts
