@@ -31,8 +31,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     network = language.train(docs)
     if not network.labels:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, network, id_col=F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("id.*")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    found = language.identify(docs, network, id_col=others, with_text=True)
+    known = found.where(F.col("lang_pred") != language.UNDETERMINED)
+    return known.select(*[F.col(c if c == "text" else f"id.`{c}`") for c in docs.columns])
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

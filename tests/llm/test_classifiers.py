@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql.classic.dataframe import DataFrame
@@ -126,3 +127,25 @@ def test_held_out_rows(spark):
 
     rows = spark.createDataFrame([(i,) for i in [*range(50), None]], "doc_id bigint").select("doc_id", held_out("doc_id")).collect()
     assert [r[1] for r in rows] == [crc32(str(i).encode()) % 4 == 2 for i in range(50)] + [False]
+
+
+def test_a_long_text_is_read_in_little_memory():
+    network, text = language.Network(["one", "two"]), b"some words " * 50_000
+    tracemalloc.start()
+    try:
+        shares = network.pooled([text, b""])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert shares[0].sum() > 0.999 and shares[1].sum() == 0
+    assert peak < 25_000_000
+
+
+def test_texts_that_are_returned_go_to_python_once(spark):
+    docs = documents(spark, ["some words", None, "123"])
+    network = language.Network(["one"])
+    found = language.identify(docs, network, with_text=True)
+    assert [(r["id"], r["text"], r["lang_pred"]) for r in found.orderBy("id").collect()] == [
+        (0, "some words", "one"), (1, None, "und"), (2, "123", "und")
+    ]
+    assert found.columns == ["id", "text", "lang_pred", "score"]
