@@ -106,6 +106,25 @@ def test_near_copies_are_found_with_other_lines_between_them(spark):
     assert joined >= 0.975 * len(planted)
 
 
+def test_no_near_copy_is_missed_among_lines_that_share_bands(spark):
+    rng = random.Random(19)
+    own = lambda: f"v{rng.randrange(10**6)}y"
+    planted = []
+    for _ in range(25):
+        shared = sentence(rng, 16, 4000).split()
+        for _ in range(24):
+            words = list(shared)
+            for place in (2, 6, 10, 14):
+                words.insert(place, own())
+            planted.append((" ".join(words), " ".join([*words[:2], own(), *words[3:]])))
+    assert all(alike(*pair) for pair in planted)
+    lines = spark.createDataFrame([(line,) for pair in planted for line in pair], "line string")
+    lines = lines.select(F.xxhash64("line").alias("hash"), "line")
+    hashes = {r["line"]: r["hash"] for r in lines.collect()}
+    roots = {r["node"]: r["root"] for r in connected_components(near_lines(lines, 0.8, 12, 1_000_000)).collect()}
+    assert [pair for pair in planted if roots.get(hashes[pair[0]], 0) != roots.get(hashes[pair[1]], 1)] == []
+
+
 def test_blank_lines_with_carriage_returns_stay(spark):
     texts = ["first line here\r\n\r\nsecond line there\r\n", "third one says more\r\n\r\n\t\r\nfourth and last of them\r\n"]
     assert sorted(r["text"] for r in dedupe_lines(documents(spark, texts)).collect()) == texts
