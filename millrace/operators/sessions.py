checkout_funnel: build visits with two shuffles instead of three

Symptom: checkout_funnel shuffled 155 MB for 0.03 GB of web log, and spent 840 CPU seconds a GB.
Evidence: requests moved once by host and second, once by host and hour and once by host, and each carried a step record even when its page is no step.
Fix: gap_sessions merges the requests of a host within slots no longer than the pause that ends a visit, before the first shuffle, and then joins these pieces by host; pages that are no step carry no record.
Effect: at 1 GB of input CPU 628 -> 451 s, shuffle 1.51 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 235 -> 84 MB; at 6 GB of input CPU 2625 -> 1653 s, shuffle 8.76 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 50 -> 44 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 641 -> 414 s, shuffle 1.51 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 235 -> 84 MB.

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _joined(spans: DataFrame, key: list[str], gap_seconds: int, merge: dict[str, Callable]) -> DataFrame:
+def _joined(spans: DataFrame, key: str, gap_seconds: int, merge: dict[str, Callable]) -> DataFrame:
     """Join the spans of a key that follow each other after at most the gap."""
-    in_order = Window.partitionBy(*key).orderBy("session_start")
+    in_order = Window.partitionBy(key).orderBy("session_start")
     pause = F.col("session_start") - F.lag("session_end").over(in_order)
     starts = F.coalesce(pause > F.make_dt_interval(secs=F.lit(gap_seconds)), F.lit(True))
     numbered = spans.withColumn("_starts", starts.cast("int"))
     numbered = numbered.withColumn("_session", F.sum("_starts").over(in_order))
-    return numbered.groupBy(*key, "_session").agg(
+    return numbered.groupBy(key, "_session").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
         *[f(name).alias(name) for name, f in merge.items()],
     ).drop("_session")
@@ -31,11 +31,14 @@ def gap_sessions(
     function is applied to partial results too.  Events without a time make up a session
     of their own for each key.
 
-    A key that has a large part of all events is never gathered in one task.  Events of
-    the same moment are merged before the shuffle, sessions are first built within single
-    hours, and only these pieces, a few for each key and hour, are joined over the ends of hours.
+    A key that has a large part of all events is never gathered in one task.  Events are dealt into slots
+    no longer than the gap, so those of a key and slot always belong together; they are merged before
+    the shuffle, and only these pieces, one for each key and slot, are joined over the ends of slots.
     """
-    moments = events.groupBy(key, time).agg(*[f(name).alias(name) for name, f in merge.items()])
-    spans = moments.withColumn("_hour", F.date_format(time, "yyyy-MM-dd HH")).withColumnsRenamed({time: "session_start"})
-    spans = spans.withColumn("session_end", F.col("session_start"))
-    return _joined(_joined(spans, [key, "_hour"], gap_seconds, merge), [key], gap_seconds, merge)
+    # Whole seconds are cut towards 1970, so a slot is a second shorter than the gap.
+    slot = F.floor(F.unix_timestamp(time) / (gap_seconds - 1)) if gap_seconds > 1 else F.col(time)
+    spans = events.groupBy(key, slot.alias("_slot")).agg(
+        F.min(time).alias("session_start"), F.max(time).alias("session_end"),
+        *[f(name).alias(name) for name, f in merge.items()],
+    )
+    return _joined(spans.drop("_slot"), key, gap_seconds, merge)

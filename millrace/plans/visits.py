@@ -42,7 +42,7 @@ FROM s GROUP BY host, n
 # ---------------------------------------------------------------- the way to the checkout
 
 def _progress(part: str):
-    """The steps reached after some requests, from each step reached before them.
+    """The steps reached after some requests, from each step reached before them; null if they change none.
 
     A piece of a visit is kept as ``reached``: the step that a visitor ends at who came to it at step 0
     (nothing yet), 1 (viewed), 2 (in the cart) or 3 (checked out).  Pieces are chained in
@@ -51,7 +51,8 @@ def _progress(part: str):
     pieces = F.sort_array(F.collect_set(part))
     start = F.array(*[F.lit(i) for i in range(4)])
     chained = F.aggregate(pieces, start, lambda so_far, piece: F.transform(so_far, lambda step: F.get(piece["reached"], step)))
-    return F.struct(F.min(f"{part}.at").alias("at"), F.min(f"{part}.step").alias("step"), chained.alias("reached"))
+    first = F.get(pieces, F.lit(0))
+    return F.when(first.isNotNull(), F.struct(first["at"].alias("at"), first["step"].alias("step"), chained.alias("reached")))
 
 
 def funnel_by_day(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -64,9 +65,8 @@ def funnel_by_day(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     step = F.when(F.startswith("path", F.lit("/product/")), 1).when(page == "/cart", 2).when(page == "/checkout", 3).otherwise(0)
     # The request of step n takes visitors there who are at step n - 1; others stay where they are.
     reached = F.array(*[F.when(F.col("step") == i + 1, i + 1).otherwise(i) for i in range(4)])
-    seen = requests.select("host", "ts", step.alias("step")).select(
-        "host", "ts", F.struct(F.col("ts").alias("at"), "step", reached.alias("reached")).alias("progress")
-    )
+    progress = F.when(F.col("step") > 0, F.struct(F.col("ts").alias("at"), "step", reached.alias("reached")))
+    seen = requests.select("host", "ts", step.alias("step")).select("host", "ts", progress.alias("progress"))
     visits = gap_sessions(seen, "host", "ts", gap_minutes * 60, {"progress": _progress})
     last = F.col("progress.reached")[0]
     return visits.groupBy(F.to_date("session_start").alias("visit_date")).agg(

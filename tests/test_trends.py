@@ -45,3 +45,12 @@ def test_steps_count_in_order(spark):
     requests = spark.createDataFrame(rows[::-1] + rows[:4], "host string, ts timestamp_ntz, path string")
     found = {tuple(r) for r in visits.funnel_by_day(requests).collect()}
     assert found == {(dt.date(2024, 12, 1), 4, 4, 3, 2), (dt.date(2024, 12, 2), 1, 0, 0, 0)}
+
+
+def test_pages_that_are_no_step_count_as_visits_only(spark):
+    at = lambda minute: dt.datetime(2024, 12, 1, 10, minute)
+    rows = [("a", at(1), "/search"), ("a", at(2), None), ("b", at(1), "/help"), ("b", at(2), "/product/1"), ("b", at(35), "/cart"),
+            (None, at(1), "/product/1"), (None, None, "/product/1"), (None, None, "/cart")]
+    requests = spark.createDataFrame(rows, "host string, ts timestamp_ntz, path string")
+    found = {tuple(r) for r in visits.funnel_by_day(requests, gap_minutes=33).collect()}
+    assert found == {(dt.date(2024, 12, 1), 3, 2, 1, 0), (None, 1, 1, 1, 0)}

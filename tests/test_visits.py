@@ -34,6 +34,31 @@ def test_sessions_run_over_the_ends_of_hours(spark):
     ])
 
 
+def test_sessions_of_any_gap_match_a_walk_through_the_events(spark):
+    rng = random.Random(7)
+    start = dt.datetime(1969, 12, 31, 23, 59, 50)
+    for gap in (0, 1, 2, 10):
+        rows = [(rng.choice(["a", "b", None]), start + dt.timedelta(milliseconds=250 * rng.randrange(4 * 60))) for _ in range(60)]
+        expected = Counter()
+        for host in {h for h, _ in rows}:
+            visit = []
+            for t in sorted(t for h, t in rows if h == host):
+                if visit and (t - visit[-1]).total_seconds() > gap:
+                    expected[host, visit[0], visit[-1], len(visit)] += 1
+                    visit = []
+                visit.append(t)
+            expected[host, visit[0], visit[-1], len(visit)] += 1
+        events = spark.createDataFrame([(*r, 1) for r in rows + [(None, None)] * 2], "host string, ts timestamp_ntz, n int")
+        found = Counter(tuple(r) for r in gap_sessions(events, "host", "ts", gap, {"n": F.sum}).collect())
+        assert found == expected + Counter([(None, None, None, 2)])
+
+
+def test_sessions_move_events_once_and_their_pieces_once(spark):
+    events = spark.createDataFrame([("a", NOON, 1)], "host string, ts timestamp_ntz, n int")
+    plan = gap_sessions(events, "host", "ts", 30 * 60, {"n": F.sum})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_estimates_hold_their_bound_in_any_order_and_days_add_up(spark, tmp_path):
     rng = random.Random(4)
     rows = [(f"h{rng.randrange(4000)}", NOON + dt.timedelta(days=rng.randrange(10))) for _ in range(30_000)]
