@@ -547,7 +547,7 @@ def sales_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     ))
     ranked = rank_by_value(rows, "volume", descending=True, rank="overall_rank", dense_rank="_d1")
     ranked = rank_by_value(
-        ranked, "volume", group=["territory"], descending=True, rank="territory_rank", dense_rank="_d2"
+        ranked, "volume", group=["territory"], descending=True, rank="territory_rank", dense_rank="_d2", counted=rows
     )
     return ranked.select("customer_id", "territory", "volume", "overall_rank", "territory_rank")
 

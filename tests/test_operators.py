@@ -98,3 +98,13 @@ def test_shared_orders_and_differing_counts(spark):
     rows = multiset_difference(booked, packed, ["item"]).collect()
     assert {(r.side, r.item, r.n) for r in rows} == {
         ("source_only", "mug", 1), ("source_only", "pan", 1), ("target_only", None, 1), ("target_only", "lid", 1)}
+
+
+def test_values_are_counted_without_computing_the_ranked_frame(spark):
+    rows = spark.createDataFrame([(1, "a", 5.0), (2, "a", 5.0), (3, "a", 2.0), (4, None, 2.0), (5, "b", None)], "id int, g string, v double")
+    costly = rows.withColumn("seen", F.lit(True)).where(F.raise_error(F.lit("computed to count its values")).isNull())
+    rank_by_value(costly, "v", ["g"], counted=rows)  # lazy: only the counts are taken now
+    wider = rows.withColumn("twice", F.col("v") * 2)
+    for group in ([], ["g"]):
+        plain, saved = (rank_by_value(wider, "v", group, descending=True, counted=c).collect() for c in (None, rows))
+        assert sorted(plain, key=lambda r: r.id) == sorted(saved, key=lambda r: r.id)
