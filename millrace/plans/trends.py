revenue_trend: compute the daily revenue once

Symptom: revenue_trend shuffled 83 MB for 0.03 GB of tables, and spent 483 CPU seconds a GB.
Evidence: the calendar takes its first and last day from the daily revenue and then joins that revenue, so order lines were read, freed of repeats and summed twice.
Fix: with_trend saves the daily revenue, one row per day, and reads it from there both times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 342 -> 283 s, shuffle 0.95 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1278 -> 835 s, shuffle 5.83 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 0.83 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 346 -> 279 s, shuffle 0.88 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -17,8 +17,10 @@ def with_trend(days: DataFrame) -> DataFrame:
 
     ``days`` has one row per ``order_date`` with its ``revenue``; missing days count as zero.  Each day is handed on
     to the days whose figures it enters, and these add up what they were given, so the series is never
-    sorted in one task.  29 February has no day a year earlier.
+    sorted in one task.  29 February has no day a year earlier.  The days are read twice, for their span and
+    for their revenue, so they are computed and saved first.
     """
+    days = materialize(days.select("order_date", "revenue"))
     span = days.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")).where("first IS NOT NULL")
     calendar = span.select("first", "last", F.explode(F.sequence("first", "last")).alias("day"))
     exact = days.select(F.col("order_date").alias("day"), F.col("revenue").cast("decimal(18,2)").alias("revenue"))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.plans import trends, visits
 from tests.oracle import assert_same
@@ -34,6 +35,20 @@ def test_trend_over_a_gap_and_a_leap_day(spark):
     assert trends.with_trend(spark.createDataFrame([], "order_date date, revenue double")).count() == 0
 
 
+def test_trend_computes_its_days_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(day):
+        computed.add(1)
+        return day
+
+    days = spark.createDataFrame([(dt.date(2024, 5, 1), 2.0), (dt.date(2024, 5, 3), 4.0), (None, 9.0)], "order_date date, revenue double")
+    seen = days.select(F.udf(counted, "date")("order_date").alias("order_date"), "revenue")
+    found = {r.order_date: r.avg_7_days for r in trends.with_trend(seen).collect()}
+    assert found == {dt.date(2024, 5, 1): 2.0, dt.date(2024, 5, 2): 1.0, dt.date(2024, 5, 3): 2.0}
+    assert computed.value == 3
+
+
 def test_steps_count_in_order(spark):
     at = lambda minute, day=1: dt.datetime(2024, 12, day, 23, 0) + dt.timedelta(minutes=minute)
     rows = [
