@@ -108,3 +108,20 @@ def test_values_are_counted_without_computing_the_ranked_frame(spark):
     for group in ([], ["g"]):
         plain, saved = (rank_by_value(wider, "v", group, descending=True, counted=c).collect() for c in (None, rows))
         assert sorted(plain, key=lambda r: r.id) == sorted(saved, key=lambda r: r.id)
+
+
+def test_positions_start_anew_in_groups_that_span_ranges(spark):
+    rows = [(g, i, i % 3 + 1) for g, n in ((None, 5), ("a", 70), ("b", 1), ("c", 24)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, i int, kilos int").repartition(3)
+    placed = attach_positions(
+        df, [F.col("g").asc_nulls_first(), F.col("i").asc()], weight="kilos", weighted_position="kilo", ranges=6, group=["g"]
+    ).collect()
+    assert len(placed) == len(rows)
+    for r in placed:
+        assert (r.position, r.kilo) == (r.i + 1, 1 + sum(i % 3 + 1 for i in range(r.i)))
+
+
+def test_ranks_within_groups_need_no_join_by_group(spark):
+    df = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "g string, v double")
+    plan = rank_by_value(df, "v", ["g"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashJoin") + plan.count("MergeJoin") == 2  # the rows before each range, and the ranks to the rows
